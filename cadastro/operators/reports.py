@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cadastro.functions.lists import unpack_json_ints
 from cadastro.functions.names import first_word
 
-# Relative standard deviation of the approximate distinct counts.  At 0.5%
-# an estimate is within 2% of the exact count with a wide margin.
-APPROX_RSD = 0.005
+# Size of the approximate distinct-count sketches: 2**16 buckets, a relative
+# standard error near 0.4%, so estimates stay well within 2% of the exact
+# count.
+APPROX_LG_K = 16
 
 
 def first_name_frequency(people: DataFrame, name_col: str = "name") -> DataFrame:
@@ -88,25 +89,38 @@ def quality_profile(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def approx_quality_profile(cleaned: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_distinct(col: Column, lg_k: int = APPROX_LG_K) -> Column:
+    """Approximate distinct count of non-NULL values (DataSketches HLL).
+
+    The sketch is one binary aggregation buffer merged across partitions,
+    so memory per group is fixed by ``lg_k`` whatever the data size."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def _name_date_key(name: Column, birthdate: Column) -> Column:
+    # Length-prefixed, so distinct (name, date) pairs never share a key.
+    key = F.concat(F.length(name).cast("string"), F.lit(":"), name, F.lit("|"), birthdate.cast("string"))
+    return F.when(birthdate.isNotNull(), key)
+
+
+def approx_quality_profile(cleaned: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
     """Record count with approximate distinct names, name-date pairs and
-    CPFs (HyperLogLog++, one pass, no shuffle of the values)."""
+    CPFs, in one pass with a fixed-size sketch per column."""
     valid_name = F.col("clean_name") != ""
-    pair = F.when(F.col("birthdate").isNotNull(), F.struct("clean_name", "birthdate"))
     return cleaned.agg(
         F.count(F.lit(1)).cast("double").alias("records"),
-        F.approx_count_distinct(F.when(valid_name, F.col("clean_name")), rsd).cast("double").alias("approx_distinct_names"),
-        F.approx_count_distinct(pair, rsd).cast("double").alias("approx_distinct_name_dates"),
-        F.approx_count_distinct("cpf", rsd).cast("double").alias("approx_distinct_cpfs"),
+        approx_distinct(F.when(valid_name, F.col("clean_name")), lg_k).alias("approx_distinct_names"),
+        approx_distinct(_name_date_key(F.col("clean_name"), F.col("birthdate")), lg_k).alias("approx_distinct_name_dates"),
+        approx_distinct(F.col("cpf"), lg_k).alias("approx_distinct_cpfs"),
     )
 
 
-def approx_distinct_names_by_year(cleaned_with_year: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_distinct_names_by_year(cleaned_with_year: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
     """Per election year, approximate distinct names and valid CPFs."""
     valid_name = F.col("clean_name") != ""
     return cleaned_with_year.groupBy("year").agg(
-        F.approx_count_distinct(F.when(valid_name, F.col("clean_name")), rsd).cast("double").alias("approx_names"),
-        F.approx_count_distinct("cpf", rsd).cast("double").alias("approx_cpfs"),
+        approx_distinct(F.when(valid_name, F.col("clean_name")), lg_k).alias("approx_names"),
+        approx_distinct(F.col("cpf"), lg_k).alias("approx_cpfs"),
     )
 
 
