@@ -100,9 +100,14 @@ def select_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.select("line_id", *staging.STAGED_FIELDS)
 
 
+def transcode_lines(lines: DataFrame) -> DataFrame:
+    """Every record decoded from ISO-8859-1, every character kept."""
+    return lines.select("line_id", "data_item", decode_latin1(F.col("raw")).alias("text"))
+
+
 def transcode_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records decoded from ISO-8859-1, written as UTF-8 text per file."""
-    texts = tables.read_lines(spark, data_dir).select("line_id", "data_item", decode_latin1(F.col("raw")).alias("text"))
+    texts = transcode_lines(tables.read_lines(spark, data_dir))
     files.write_text_per_key(texts, new_output_dir(spark, "utf8"), "data_item", "text", ["line_id"])
     return texts
 
