@@ -76,18 +76,33 @@ def birth_date_parts(raw: Column, as_of_year: int | None = None, allow_day_31: b
 
 def date_from_parts(parts: Column) -> Column:
     """Calendar date of ``[day, month, year]``; NULL for NULL or empty parts,
-    impossible days such as 29 February 1963, and years below 100."""
+    impossible days such as 29 February 1963, and years below 100.
+
+    The day is checked against the month's length in the proleptic Gregorian
+    calendar, so ``make_date`` only ever sees real dates."""
     day, month, year = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    iso = F.concat_ws(
-        "-",
-        F.lpad(year.cast("string"), 4, "0"),
-        F.lpad(month.cast("string"), 2, "0"),
-        F.lpad(day.cast("string"), 2, "0"),
+    leap = ((year % 4) == 0) & (((year % 100) != 0) | ((year % 400) == 0))
+    month_length = (
+        F.when(month.isin(4, 6, 9, 11), 30)
+        .when(month == 2, F.when(leap, 29).otherwise(28))
+        .otherwise(31)
     )
-    return F.when((F.size(parts) == 3) & (year >= 100), F.try_to_date(iso, "yyyy-MM-dd"))
+    real = (F.size(parts) == 3) & (year >= 100) & (day >= 1) & (day <= month_length) & month.between(1, 12)
+    return F.when(real, F.make_date(year, month, day))
 
 
 def birth_date(raw: Column, as_of_year: int | None = None, allow_day_31: bool = False) -> Column:
     """Normalized birth date of a raw value; never fails."""
     parts = birth_date_parts(raw, as_of_year, allow_day_31)
     return F.get(F.transform(F.array(parts), date_from_parts), 0)
+
+
+def date_shape_groups(raw: Column) -> Column:
+    """The five capture groups of the accepted shape (all ``''`` when the
+    value does not have it); NULL for NULL."""
+    return F.split(F.regexp_replace(raw, _DATE_SHAPE, "$1,$2,$3,$4,$5"), ",")
+
+
+def parts_from_groups(groups: Column, as_of_year: int | None = None, allow_day_31: bool = False) -> Column:
+    """``[day, month, year]`` from :func:`date_shape_groups`."""
+    return _parts_from_groups(groups, default_as_of_year() if as_of_year is None else as_of_year, allow_day_31)

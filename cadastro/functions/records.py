@@ -25,7 +25,10 @@ RAW_CHARSET = "ISO-8859-1"
 # field has it too.  Possessive quantifiers keep matching linear on long
 # fields.
 _FIELD_TOKEN = (
-    r'\G *+((?:"(?:[^"\\;]++|;(?!\z)|""|\\[\s\S])*+(?:"|(?=;\z)))?(?:[^;\\]++|\\[\s\S])*+);'
+    r'\G *+('
+    r'(?:"[^"\\;]*+(?:(?:""|\\[\s\S]|;(?!\z))[^"\\;]*+)*+(?:"|(?=;\z)))?'
+    r'[^;\\]*+(?:\\[\s\S][^;\\]*+)*+'
+    r');'
 )
 
 # A quoted field body: group 1 is the text between the quotes, group 2 any
@@ -40,7 +43,7 @@ def decode_latin1(raw: Column) -> Column:
 
 def strip_line_end(text: Column) -> Column:
     """Drop one final carriage return, the line end of CRLF files."""
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def unescape_field(body: Column) -> Column:
@@ -56,7 +59,22 @@ def unescape_field(body: Column) -> Column:
         F.regexp_replace(rest, r"\\([\s\S])", "$1"),
     )
     plain = F.regexp_replace(body, r"\\([\s\S])", "$1")
-    return F.when(body.startswith('"'), quoted).otherwise(plain)
+    # Most fields are either plainly quoted ("text" without inner quotes or
+    # backslashes) or plain text; plain string searches settle those without
+    # running a regular expression.
+    no_backslash = F.locate("\\", body) == 0
+    simply_quoted = (
+        body.startswith('"')
+        & (F.length(body) >= 2)
+        & (F.locate('"', body, 2) == F.length(body))
+        & no_backslash
+    )
+    return (
+        F.when(simply_quoted, F.substring(body, F.lit(2), F.length(body) - 2))
+        .when(~body.startswith('"') & no_backslash, body)
+        .when(body.startswith('"'), quoted)
+        .otherwise(plain)
+    )
 
 
 def field_bodies(text: Column) -> Column:
@@ -66,7 +84,7 @@ def field_bodies(text: Column) -> Column:
     gives an empty list.
     """
     tokens = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(_FIELD_TOKEN), 1)
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(tokens)
+    return F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(tokens)
 
 
 def split_fields(text: Column) -> Column:

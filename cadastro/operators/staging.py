@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastro.functions.binding import with_bound_columns
-from cadastro.functions.cpf import valid_cpf
-from cadastro.functions.dates import birth_date, birth_date_parts, date_from_parts
+from cadastro.functions.cpf import cpf_digits, cpf_from_digits, valid_cpf
+from cadastro.functions.dates import birth_date, birth_date_parts, date_from_parts, date_shape_groups, parts_from_groups
 from cadastro.functions.names import trim_spaces
 from cadastro.functions.records import (
     decode_latin1,
@@ -77,7 +77,8 @@ def pick_fields(lines: DataFrame, layout: Sequence[tuple[str, int]] = CANDIDATE_
     only the picked fields instead of every field of the record.
     """
     keep = [c for c in lines.columns if c != "raw"]
-    bodies = with_bound_columns(lines, {"_bodies": field_bodies(decoded_text(lines))}, keep)
+    text = with_bound_columns(lines, {"_text": decode_latin1(F.col("raw"))}, keep)
+    bodies = with_bound_columns(text, {"_bodies": field_bodies(strip_line_end(F.col("_text")))}, keep)
     picked = {n: unescape_field(field_at(F.col("_bodies"), p)) for n, p in layout}
     return with_bound_columns(bodies, picked, keep)
 
@@ -107,15 +108,26 @@ def stage_records(
 
 def clean_records(staged: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Add ``clean_name`` (trimmed, NULL as ``''``), ``cpf`` and
-    ``birthdate`` to staged records."""
-    return with_bound_columns(
+    ``birthdate`` to staged records.
+
+    Each intermediate (CPF digits, date groups, date parts) is bound once and
+    read by the next step, so every regular expression runs once per record.
+    """
+    keep = staged.columns
+    step1 = with_bound_columns(
         staged,
         {
             "clean_name": F.coalesce(trim_spaces(F.col("name")), F.lit("")),
-            "cpf": valid_cpf(F.col("cpf_raw")),
-            "birthdate": birth_date(F.col("birth_raw"), as_of_year),
+            "_digits": cpf_digits(F.col("cpf_raw")),
+            "_groups": date_shape_groups(F.col("birth_raw")),
         },
     )
+    step2 = with_bound_columns(
+        step1,
+        {"cpf": cpf_from_digits(F.col("_digits")), "_parts": parts_from_groups(F.col("_groups"), as_of_year)},
+        keep + ["clean_name"],
+    )
+    return with_bound_columns(step2, {"birthdate": date_from_parts(F.col("_parts"))}, keep + ["clean_name", "cpf"])
 
 
 def valid_records(staged: DataFrame, as_of_year: int | None = None) -> DataFrame:

@@ -30,9 +30,23 @@ def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LISTING).select("path", "modified_at")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    Parsing a record costs far more than reading it, so a small input held
+    in a few Parquet row groups would otherwise be parsed by a few tasks
+    while the other cores idle.  A large input already has many splits and
+    is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores)
+    return df
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw candidate records: ``line_id``, ``data_item``, ``raw``."""
-    return read_table(spark, data_dir, LINES).select("line_id", "data_item", "raw")
+    return spread_small_scan(read_table(spark, data_dir, LINES).select("line_id", "data_item", "raw"))
 
 
 def read_persons(spark: SparkSession, data_dir: str) -> DataFrame:
