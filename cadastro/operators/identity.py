@@ -208,3 +208,44 @@ def stored_person_table(persons: DataFrame, registry_ids: DataFrame | None = Non
         "birthdate",
         F.struct("source_ids", "vatid_cpfs").alias("info"),
     )
+
+
+def yearly_name_cpf(persons: DataFrame, sources: DataFrame) -> DataFrame:
+    """The published yearly dataset: per election year, the name and CPF of
+    every person seen that year whose CPF could be assigned (exactly one
+    CPF, listed by nobody else)."""
+    assigned = assign_cpfs(persons, PERSON_KEY).where(F.col("cpf_status") == "assigned")
+    years = sources.select(F.col("id").alias("source_id"), F.col("info.year").alias("year"))
+    seen = assigned.select("name", "vatid_cpf", F.explode("source_ids").alias("source_id"))
+    return (
+        seen.join(F.broadcast(years), "source_id")
+        .select("year", "name", F.col("vatid_cpf").alias("vatID-CPF"))
+        .distinct()
+    )
+
+
+def source_person_counts(persons: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per file source: persons it backs and persons whose winning source it
+    is (zeros included)."""
+    backed = persons.select(F.explode("source_ids").alias("source_id")).groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("persons")
+    )
+    won = persons.groupBy("source_id").agg(F.count(F.lit(1)).alias("winners"))
+    files = sources.select(
+        F.col("id").alias("source_id"),
+        F.col("info.data_item").alias("data_item"),
+        F.col("info.year").alias("year"),
+        F.col("info.state").alias("state"),
+    ).where(F.col("data_item").isNotNull())
+    return (
+        files.join(backed, "source_id", "left")
+        .join(won, "source_id", "left")
+        .select(
+            F.col("source_id").cast("bigint").alias("source_id"),
+            "data_item",
+            "year",
+            "state",
+            F.coalesce("persons", F.lit(0)).cast("bigint").alias("persons"),
+            F.coalesce("winners", F.lit(0)).cast("bigint").alias("winners"),
+        )
+    )

@@ -401,3 +401,18 @@ def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the source and person table rules."""
     return reports.check_constraints(tables.read_sources(spark, data_dir), tables.read_persons(spark, data_dir))
+
+
+def publish_name_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly name and CPF dataset, written as one CSV folder per year."""
+    load = CandidateLoad(spark, data_dir)
+    published = identity.yearly_name_cpf(load.persons(), load.file_sources())
+    out = new_output_dir(spark, "name_cpf")
+    files.write_csv_per_key(published, out, "year", ["name", "vatID-CPF"])
+    return published
+
+
+def source_person_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file source, persons it backs and persons it wins."""
+    load = CandidateLoad(spark, data_dir)
+    return identity.source_person_counts(load.persons(), load.file_sources())

@@ -230,3 +230,20 @@ def test_legacy_flagged_load_counts_every_record(spark, case):
     assert flagged.where(F.col("cpfcheck")).count() == sum(1 for s in brute.staged if s["cpf"])
     words = jobs.legacy_first_name_frequency(spark, folder).collect()
     assert sum(r.freq for r in words) == len(brute.staged)
+
+
+def test_published_name_cpf_and_source_counts(spark, case):
+    folder, brute = case
+    claims = Counter(c for p in brute.persons.values() for c in p["vatid_cpfs"])
+    expected = set()
+    for (name, _), p in brute.persons.items():
+        if len(p["vatid_cpfs"]) == 1 and claims[p["vatid_cpfs"][0]] == 1:
+            for s in p["source_ids"]:
+                expected.add((brute.by_id[s]["year"], name, p["vatid_cpfs"][0]))
+    assert {tuple(r) for r in jobs.publish_name_cpf(spark, folder).collect()} == expected
+    counts = {r.source_id: (r.persons, r.winners) for r in jobs.source_person_counts(spark, folder).collect()}
+    assert len(counts) == len(brute.sources)
+    for sid in brute.by_id:
+        backed = sum(1 for p in brute.persons.values() if sid in p["source_ids"])
+        won = sum(1 for p in brute.persons.values() if p["source_id"] == sid)
+        assert counts[sid] == (backed, won)
