@@ -196,7 +196,7 @@ def reconcile(registry: DataFrame, persons: DataFrame) -> DataFrame:
     return both.select(*PERSON_KEY, status.alias("status"))
 
 
-def stored_person_table(persons: DataFrame, registry_ids: DataFrame | None = None) -> DataFrame:
+def stored_person_table(persons: DataFrame) -> DataFrame:
     """The person table of a first load: ids 1..N, NULL CPF and the
     provenance lists in ``info``."""
     numbered = with_consecutive_ids(persons, PERSON_KEY, "id", 1)

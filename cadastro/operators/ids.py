@@ -57,9 +57,7 @@ def with_consecutive_ids(
 
 
 def next_id(existing: DataFrame, id_col: str = "id") -> Column:
-    """Scalar subquery-free start value: ``max(id) + 1``, or 1 when empty.
-
-    Returns a literal computed with one small aggregate action.
-    """
+    """``max(id) + 1`` of a table, or 1 when it is empty, as a literal
+    (one small aggregate action)."""
     top = existing.agg(F.max(id_col).alias("m")).first()["m"]
     return F.lit((top or 0) + 1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # CSV options for exports: quote only when needed, double quotes inside
 # quotes, NULL as an empty field, and no trimming of values.
@@ -83,12 +82,3 @@ def write_text_per_key(df: DataFrame, path: str, key: str, text_col: str, order_
         .partitionBy(key)
         .text(path)
     )
-
-
-def csv_line_count(spark: SparkSession, path: str) -> int:
-    return spark.read.text(path).count()
-
-
-def literal_rows(df: DataFrame) -> DataFrame:
-    """Columns of a DataFrame aliased to themselves (keeps a stable schema)."""
-    return df.select(*[F.col(c) for c in df.columns])
