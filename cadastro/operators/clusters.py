@@ -1,12 +1,15 @@
 """Clusters of persons linked by shared CPFs (connected components).
 
-Persons and CPFs form a bipartite graph.  Each person starts labelled with
-its own key; every round, each CPF takes the smallest label of its persons
-and each person the smallest label of its CPFs.  Labels only decrease, so
-the loop stops once a round changes nothing, after at most the diameter of
-the largest cluster.  Rounds are joins and hash aggregations (a CPF listed
-by very many persons is reduced map-side), and each round's labels are
-checkpointed so lineage stays short however many rounds run.
+Persons and CPFs form a bipartite graph.  Persons are numbered in (name,
+birthdate) order, so the smallest number in a cluster is its smallest
+member.  Each person starts labelled with its own number; every round, each
+CPF takes the smallest label of its persons and each person the smallest
+label of its CPFs.  Labels only decrease, so the loop stops once a round
+changes nothing, after at most the diameter of the largest cluster.  Rounds
+are joins and hash aggregations on integer keys (a CPF listed by very many
+persons is reduced map-side, and AQE splits its skewed join partition), and
+each round's labels are checkpointed so lineage stays short however many
+rounds run.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastro.operators.ids import with_consecutive_ids
 from cadastro.session import checkpoint_dir
 
 
@@ -21,21 +25,13 @@ def cpf_linked_clusters(persons: DataFrame, max_rounds: int = 1000) -> DataFrame
     """Per person: the smallest (name, birthdate) member of its cluster and
     the cluster size.  A person sharing no CPF is a cluster of one."""
     checkpoint_dir(persons.sparkSession)
-    key = F.struct("name", "birthdate")
-    people = persons.select(key.alias("p")).checkpoint(eager=True)
-    edges = (
-        persons.select(key.alias("p"), F.explode("vatid_cpfs").alias("cpf"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    people = with_consecutive_ids(persons.select("name", "birthdate", "vatid_cpfs"), ["name", "birthdate"], "p")
+    people = people.checkpoint(eager=True)
+    edges = people.select("p", F.explode("vatid_cpfs").alias("cpf")).checkpoint(eager=True)
     labels = people.select("p", F.col("p").alias("label"))
     for _ in range(max_rounds):
         cpf_label = edges.join(labels, "p").groupBy("cpf").agg(F.min("label").alias("cpf_label"))
-        offered = (
-            edges.join(cpf_label, "cpf")
-            .groupBy("p")
-            .agg(F.min("cpf_label").alias("offer"))
-        )
+        offered = edges.join(cpf_label, "cpf").groupBy("p").agg(F.min("cpf_label").alias("offer"))
         updated = (
             labels.join(offered, "p", "left")
             .select(
@@ -45,15 +41,22 @@ def cpf_linked_clusters(persons: DataFrame, max_rounds: int = 1000) -> DataFrame
             )
             .checkpoint(eager=True)
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("p", "label")
-        if changed == 0:
+        if updated.where(F.col("_changed")).limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("p.name").alias("name"),
-        F.col("p.birthdate").alias("birthdate"),
-        F.col("label.name").alias("cluster_name"),
-        F.col("label.birthdate").alias("cluster_birthdate"),
-        F.col("cluster_size").cast("bigint").alias("cluster_size"),
+    smallest = people.select(
+        F.col("p").alias("label"), F.col("name").alias("cluster_name"), F.col("birthdate").alias("cluster_birthdate")
+    )
+    return (
+        labels.join(people.select("p", "name", "birthdate"), "p")
+        .join(sizes, "label")
+        .join(smallest, "label")
+        .select(
+            "name",
+            "birthdate",
+            "cluster_name",
+            "cluster_birthdate",
+            F.col("cluster_size").cast("bigint").alias("cluster_size"),
+        )
     )

@@ -57,9 +57,10 @@ class CandidateLoad:
         return catalog.file_manifest(self.listing(), self.settings.glob)
 
     def numbered_files(self) -> DataFrame:
-        # Numbering checkpoints its rows; do it once per load.
+        # The listing is numbered once per load and stored in the checkpoint
+        # folder, so every later step reads the same small table.
         if self._numbered is None:
-            self._numbered = catalog.number_files(self.manifest())
+            self._numbered = catalog.number_files(self.manifest()).checkpoint(eager=True)
         return self._numbered
 
     def parsed_files(self) -> DataFrame:
