@@ -25,9 +25,16 @@ from cadastro.functions.records import record_fields
 
 # One field of the candidate dialect on raw bytes: skipped leading spaces, an
 # optional quoted part (""-doubled quotes, backslash escapes, literal ';' and
-# line breaks), then an unquoted rest that stops at ';' or at CR LF.
-_FIELD = rb' *+(?:"(?:[^"\\]++|""|\\.)*+(?:"|\Z))?(?:[^;\\\r]++|\r(?!\n)|\\.)*+'
-_RECORD = re.compile(rb"(" + _FIELD + rb"(?:;" + _FIELD + rb")*+)(\r\n|\Z)", re.DOTALL)
+# line breaks), then an unquoted rest that stops at ';' or at the line end.
+_QUOTED = rb'(?:"(?:[^"\\]++|""|\\.)*+(?:"|\Z))?'
+_RECORD_CRLF = re.compile(
+    rb"( *+" + _QUOTED + rb"(?:[^;\\\r]++|\r(?!\n)|\\.)*+(?:; *+" + _QUOTED + rb"(?:[^;\\\r]++|\r(?!\n)|\\.)*+)*+)(\r\n|\Z)",
+    re.DOTALL,
+)
+_RECORD_LF = re.compile(
+    rb"( *+" + _QUOTED + rb"(?:[^;\\\n]++|\\.)*+(?:; *+" + _QUOTED + rb"(?:[^;\\\n]++|\\.)*+)*+)(\n|\Z)",
+    re.DOTALL,
+)
 
 _CHUNK = 8 << 20
 _BATCH = 20_000
@@ -35,9 +42,11 @@ _BATCH = 20_000
 ARCHIVE_SCHEMA = "archive STRING, member STRING, record_no BIGINT, raw BINARY"
 
 
-def split_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """Records of a CR LF file given as a stream of byte chunks, without
-    their line ends; a line break inside a quoted field stays in its record."""
+def split_records(chunks: Iterator[bytes], line_end: bytes = b"\r\n") -> Iterator[bytes]:
+    """Records of a file given as a stream of byte chunks, without their
+    line ends (``\r\n`` or ``\n``); a line break inside a quoted field
+    stays in its record."""
+    _RECORD = _RECORD_CRLF if line_end == b"\r\n" else _RECORD_LF
     pending = b""
     for chunk in chunks:
         buffer = pending + chunk

@@ -14,8 +14,9 @@ from cadastro.plans import jobs
 from cadastro.plans.full_load import PERSON_EXPORT_HEADER, export_persons_by_source, run_full_load
 from cadastro.sinks.files import write_single_csv, write_text_per_key
 from cadastro.sources.archive import archive_scan, split_records
-from cadastro.sources.tables import read_lines
+from cadastro.sources.tables import read_lines, read_table
 from tests.brute import fields
+from tests.helpers import spark_rows
 
 
 def test_split_records_respects_quoted_line_ends():
@@ -113,3 +114,50 @@ def test_person_export_writes_each_person_once(spark, small):
     assert written == stored.persons.count()
     assert min(per_source.values()) == 0
     assert stored.persons.where(F.col("vatid_cpf").isNotNull()).count() == 0
+
+
+def _write_candidate_folder(spark, folder, data_dir):
+    """The stored records written back as one file per data item, records
+    separated by LF (CRLF files keep their CR)."""
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    per_item = {}
+    for r in read_lines(spark, data_dir).orderBy("line_id").collect():
+        per_item.setdefault(r.data_item, []).append(bytes(r.raw))
+    for item, raws in per_item.items():
+        with open(f"{folder}/{item}", "wb") as f:
+            f.write(b"".join(raw + b"\n" for raw in raws))
+    listed = read_table(spark, data_dir, "cand_files").collect()
+    for r in listed:
+        name = r.path.rsplit("/", 1)[-1]
+        if name not in per_item:
+            open(f"{folder}/{name}", "wb").close()
+    return per_item
+
+
+def test_folder_load_gives_the_same_persons(spark, medium):
+    from cadastro.operators import catalog, identity, staging
+    from cadastro.sources.files import list_files, read_record_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/drop"
+    per_item = _write_candidate_folder(spark, folder, medium)
+    listing = list_files(spark, folder)
+    assert listing.count() == read_table(spark, medium, "cand_files").count()
+    parsed = catalog.parse_file_names(catalog.number_files(catalog.file_manifest(listing)))
+    sources = catalog.file_sources(parsed)
+    records = read_record_files(spark, catalog.file_manifest(listing))
+    assert records.count() == sum(len(v) for k, v in per_item.items() if k.startswith("consulta_cand"))
+    persons = identity.resolve_persons(staging.valid_records(staging.stage_records(records, sources), 2017))
+    assert spark_rows(persons) == spark_rows(jobs.resolve_persons(spark, medium))
+
+
+def test_record_lines_split_plain_files(spark):
+    from cadastro.sources.files import list_files, read_record_lines
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up records without quoted line breaks.
+    with open(f"{folder}/a.txt", "wb") as f:
+        f.write(b'"1";"JO\xc3O"\r\n"2";"ANA"\r\n')
+    got = sorted((r.data_item, bytes(r.raw)) for r in read_record_lines(spark, list_files(spark, folder)).collect())
+    assert got == [("a.txt", b'"1";"JO\xc3O"\r'), ("a.txt", b'"2";"ANA"\r')]
