@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.operators import identity, reports
-from cadastro.plans.load import CandidateLoad, LoadSettings, DEFAULTS
+from cadastro.plans.load import DEFAULTS, CandidateLoad, LoadSettings
 from cadastro.session import new_output_dir
 from cadastro.sinks import files
 
@@ -41,8 +41,9 @@ def run_full_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or new_output_dir(spark, "load")
     load = CandidateLoad(spark, data_dir, settings)
     sources = files.write_parquet(load.sources(), f"{out}/source")
+    # The ids step stores its ordered rows in the checkpoint folder, so the
+    # rule check and the write below read the same persons with the same ids.
     persons = identity.stored_person_table(load.persons())
-    persons = persons.checkpoint(eager=True)
     violations = reports.check_constraints(sources, persons)
     reports.enforce_constraints(violations)
     stored = files.write_parquet(persons, f"{out}/person")
