@@ -189,3 +189,43 @@ def flagged_load(staged: DataFrame) -> DataFrame:
         F.col("cpf_raw").alias("cpf"),
         valid_cpf(F.col("cpf_raw")).isNotNull().alias("cpfcheck"),
     )
+
+
+# Largest candidate table (in rows) that duplicate_records broadcasts; about
+# 40 bytes per row, so at most a few hundred megabytes per executor.
+DUPLICATE_BROADCAST_ROWS = 5_000_000
+
+
+def duplicate_records(lines: DataFrame, broadcast_rows: int = DUPLICATE_BROADCAST_ROWS) -> DataFrame:
+    """Records written more than once in the same file: ``data_item, text,
+    copies, first_line_id``.
+
+    Records are first grouped on a 64-bit hash and the length of their
+    bytes, so only those 12 bytes and the file name cross the shuffle.  The
+    candidate groups are stored and counted; when they are few enough they
+    are broadcast to pick the repeated records where they lie, otherwise an
+    ordinary join does it.  The candidates' bytes are then grouped exactly,
+    so a hash collision never merges different records.
+    """
+    keyed = lines.select(
+        "line_id",
+        "data_item",
+        "raw",
+        F.xxhash64("data_item", "raw").alias("_h"),
+        F.length("raw").alias("_n"),
+    )
+    candidates = (
+        keyed.groupBy("data_item", "_h", "_n")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select("data_item", "_h", "_n")
+        .checkpoint(eager=True)
+    )
+    small = candidates.count() <= broadcast_rows
+    repeated = keyed.join(F.broadcast(candidates) if small else candidates, ["data_item", "_h", "_n"], "left_semi")
+    return (
+        repeated.groupBy("data_item", "raw")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"))
+        .where(F.col("copies") > 1)
+        .select("data_item", decode_latin1(F.col("raw")).alias("text"), "copies", "first_line_id")
+    )

@@ -124,13 +124,7 @@ def field_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records written more than once in the same file (same bytes)."""
-    lines = tables.read_lines(spark, data_dir)
-    return (
-        lines.groupBy("data_item", "raw")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"))
-        .where(F.col("copies") > 1)
-        .select("data_item", decode_latin1(F.col("raw")).alias("text"), "copies", "first_line_id")
-    )
+    return staging.duplicate_records(tables.read_lines(spark, data_dir))
 
 
 def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,12 @@ def test_record_lines_split_plain_files(spark):
         f.write(b'"1";"JO\xc3O"\r\n"2";"ANA"\r\n')
     got = sorted((r.data_item, bytes(r.raw)) for r in read_record_lines(spark, list_files(spark, folder)).collect())
     assert got == [("a.txt", b'"1";"JO\xc3O"\r'), ("a.txt", b'"2";"ANA"\r')]
+
+
+def test_duplicate_records_without_broadcast(spark, medium):
+    from cadastro.operators.staging import duplicate_records
+
+    lines = read_lines(spark, medium)
+    assert sorted(tuple(r) for r in duplicate_records(lines, broadcast_rows=0).collect()) == sorted(
+        tuple(r) for r in duplicate_records(lines).collect()
+    )
