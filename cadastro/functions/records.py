@@ -18,22 +18,33 @@ from pyspark.sql import functions as F
 RAW_CHARSET = "ISO-8859-1"
 
 # One field, anchored to the end of the previous one (\G).  Leading spaces are
-# skipped outside the capture.  The body is an optional quoted part (opened
-# only at the start of the field, closed by a lone quote or the end of the
-# text) followed by an unquoted rest in which quotes are literal.  Every field
-# must be followed by ';'; split_fields appends one terminator so the last
-# field has it too.  Possessive quantifiers keep matching linear on long
-# fields.
+# skipped outside the capture.  A field that starts with a quote is a quoted
+# part (""-doubled quotes, backslash escapes, literal ';' and line breaks)
+# closed by a lone quote, or by the end of the text; right after the closing
+# quote one character is taken as it is (even a backslash), and the rest of
+# the field is unquoted text, in which quotes are literal and a backslash
+# escapes the next character (a backslash at the very end escapes the line
+# end and gives a line feed).  Every field must be followed by ';';
+# field_bodies appends one terminator so the last field has it too.  The
+# patterns are unrolled loops with possessive quantifiers, so a plain field
+# is one character-class run and matching stays linear on long fields.
+_ESCAPE = r'\\(?:(?!;\z)[\s\S]|(?=;\z))'
+_UNQUOTED = r'[^;\\]*+(?:' + _ESCAPE + r'[^;\\]*+)*+'
+_QUOTED_TEXT = r'[^"\\;]*+(?:(?:""|' + _ESCAPE + r'|;(?!\z))[^"\\;]*+)*+'
 _FIELD_TOKEN = (
     r'\G *+('
-    r'(?:"[^"\\;]*+(?:(?:""|\\[\s\S]|;(?!\z))[^"\\;]*+)*+(?:"|(?=;\z)))?'
-    r'[^;\\]*+(?:\\[\s\S][^;\\]*+)*+'
+    r'"' + _QUOTED_TEXT + r'(?:"(?:[^;]' + _UNQUOTED + r')?|(?=;\z))'
+    r'|' + _UNQUOTED +
     r');'
 )
 
-# A quoted field body: group 1 is the text between the quotes, group 2 any
-# text after the closing quote.
-_QUOTED_BODY = r'^"((?:[^"\\]++|""|\\[\s\S])*+)(?:"|\z)([\s\S]*+)\z'
+# A quoted field body: group 1 is the text between the quotes, group 2 the
+# character right after the closing quote, group 3 the rest of the field.
+_QUOTED_BODY = r'^"((?:[^"\\]++|""|\\[\s\S]|\\\z)*+)(?:"|\z)([\s\S]?)([\s\S]*+)\z'
+
+# Text ending in an odd run of backslashes: its last backslash escapes the
+# line end, which stands for a line feed.
+_LONE_TRAILING_BACKSLASH = r'(?<!\\)(?:\\\\)*+\\\z'
 
 
 def decode_latin1(raw: Column) -> Column:
@@ -46,19 +57,26 @@ def strip_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
+def _escape_line_end(text: Column) -> Column:
+    return F.when(text.rlike(_LONE_TRAILING_BACKSLASH), F.concat(text, F.lit("\n"))).otherwise(text)
+
+
 def unescape_field(body: Column) -> Column:
     """Value of one field body as cut by :func:`split_fields`.
 
     Inside the quoted part ``""`` becomes ``"`` and ``\\x`` becomes ``x``;
-    outside it only the backslash escape applies.
+    the character right after the closing quote is kept as it is, and in the
+    rest only the backslash escape applies.
     """
-    inner = F.regexp_extract(body, _QUOTED_BODY, 1)
-    rest = F.regexp_extract(body, _QUOTED_BODY, 2)
+    inner = _escape_line_end(F.regexp_extract(body, _QUOTED_BODY, 1))
+    after_quote = F.regexp_extract(body, _QUOTED_BODY, 2)
+    rest = _escape_line_end(F.regexp_extract(body, _QUOTED_BODY, 3))
     quoted = F.concat(
         F.regexp_replace(inner, r'"(")|\\([\s\S])', "$1$2"),
+        after_quote,
         F.regexp_replace(rest, r"\\([\s\S])", "$1"),
     )
-    plain = F.regexp_replace(body, r"\\([\s\S])", "$1")
+    plain = F.regexp_replace(_escape_line_end(body), r"\\([\s\S])", "$1")
     # Most fields are either plainly quoted ("text" without inner quotes or
     # backslashes) or plain text; plain string searches settle those without
     # running a regular expression.

@@ -25,14 +25,17 @@ from cadastro.functions.records import record_fields
 
 # One field of the candidate dialect on raw bytes: skipped leading spaces, an
 # optional quoted part (""-doubled quotes, backslash escapes, literal ';' and
-# line breaks), then an unquoted rest that stops at ';' or at the line end.
-_QUOTED = rb'(?:"(?:[^"\\]++|""|\\.)*+(?:"|\Z))?'
+# line breaks) whose closing quote may be followed by one literal character,
+# then an unquoted rest that stops at ';' or at the line end.
+_QUOTED_CRLF = rb'(?:"(?:[^"\\]++|""|\\.)*+(?:"(?:[^;\r]|\r(?!\n))?|\Z))?'
+_QUOTED_LF = rb'(?:"(?:[^"\\]++|""|\\.)*+(?:"[^;\n]?|\Z))?'
 _RECORD_CRLF = re.compile(
-    rb"( *+" + _QUOTED + rb"(?:[^;\\\r]++|\r(?!\n)|\\.)*+(?:; *+" + _QUOTED + rb"(?:[^;\\\r]++|\r(?!\n)|\\.)*+)*+)(\r\n|\Z)",
+    rb"( *+" + _QUOTED_CRLF + rb"(?:[^;\\\r]++|\r(?!\n)|\\.)*+(?:; *+" + _QUOTED_CRLF
+    + rb"(?:[^;\\\r]++|\r(?!\n)|\\.)*+)*+)(\r\n|\Z)",
     re.DOTALL,
 )
 _RECORD_LF = re.compile(
-    rb"( *+" + _QUOTED + rb"(?:[^;\\\n]++|\\.)*+(?:; *+" + _QUOTED + rb"(?:[^;\\\n]++|\\.)*+)*+)(\n|\Z)",
+    rb"( *+" + _QUOTED_LF + rb"(?:[^;\\\n]++|\\.)*+(?:; *+" + _QUOTED_LF + rb"(?:[^;\\\n]++|\\.)*+)*+)(\n|\Z)",
     re.DOTALL,
 )
 

@@ -170,3 +170,11 @@ def test_duplicate_records_without_broadcast(spark, medium):
     assert sorted(tuple(r) for r in duplicate_records(lines, broadcast_rows=0).collect()) == sorted(
         tuple(r) for r in duplicate_records(lines).collect()
     )
+
+
+def test_split_records_after_a_closing_quote():
+    # Made-up bytes: a backslash right after a closing quote is literal, so the
+    # line end that follows ends the record.
+    assert list(split_records(iter([b'"a"\\\n"b"\n']), b"\n")) == [b'"a"\\', b'"b"']
+    assert list(split_records(iter([b'"a"\\\r\n"b"\r\n']))) == [b'"a"\\', b'"b"']
+    assert list(split_records(iter([b'a\\\nb\n']), b"\n")) == [b'a\\\nb']
