@@ -9,7 +9,7 @@ map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastro.functions.lists import unpack_json_texts
@@ -77,7 +77,7 @@ def cpf_name_variants(valid: DataFrame) -> DataFrame:
     )
 
 
-def _cpf_status(cpf_list, single_cpf_claims) -> F.Column:
+def _cpf_status(cpf_list: Column, single_cpf_claims: Column) -> Column:
     return (
         F.when(F.size(cpf_list) >= 2, "multiple")
         .when(single_cpf_claims >= 2, "shared")
@@ -159,7 +159,7 @@ def append_ids(registry: DataFrame, persons: DataFrame) -> DataFrame:
     return with_consecutive_ids(fresh, PERSON_KEY, "id", next_id(registry))
 
 
-def person_info_json(source_ids: str = "source_ids", vatid_cpfs: str = "vatid_cpfs") -> F.Column:
+def person_info_json(source_ids: str = "source_ids", vatid_cpfs: str = "vatid_cpfs") -> Column:
     return F.to_json(F.struct(F.col(source_ids).alias("source_ids"), F.col(vatid_cpfs).alias("vatid_cpfs")))
 
 

@@ -82,11 +82,43 @@ def start_person_stream(
     return _start(writer, f"{out_dir}/checkpoint", available_now)
 
 
-def current_persons(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The person table as of the last committed batch: the newest change
-    of each (name, birthdate)."""
+_PERSON_COLUMNS = ["name", "birthdate", "source_id", "source_ids", "vatid_cpfs"]
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """Highest batch id covered by a complete snapshot, if any."""
+    folder = f"{out_dir}/snapshots"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def _versions(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
     changes = spark.read.parquet(f"{out_dir}/changes")
-    newest = changes.groupBy("name", "birthdate").agg(
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    snapshot = _latest_snapshot(spark, out_dir)
+    if snapshot is not None and (upto is None or snapshot <= upto):
+        stored = spark.read.parquet(f"{out_dir}/snapshots/upto={snapshot}").select(*_PERSON_COLUMNS)
+        changes = changes.where(F.col("batch_id") > snapshot).unionByName(
+            stored.withColumn("batch_id", F.lit(snapshot))
+        )
+    return changes
+
+
+def current_persons(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The person table as of the last committed batch (or batch ``upto``):
+    the newest version of each (name, birthdate), read from the latest
+    snapshot and the changes written after it."""
+    newest = _versions(spark, out_dir, upto).groupBy("name", "birthdate").agg(
         F.max_by(F.struct("source_id", "source_ids", "vatid_cpfs"), F.col("batch_id")).alias("p")
     )
     return newest.select(
@@ -98,6 +130,20 @@ def current_persons(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def compact_person_changes(spark: SparkSession, out_dir: str) -> int | None:
+    """Store the person table as of the newest committed batch as a
+    snapshot, so later reads skip the older changes.  Change folders are
+    kept; a stream may keep running meanwhile.  Returns the batch id
+    covered, or None when no batch is stored yet."""
+    if not path_exists(spark, f"{out_dir}/changes"):
+        return None
+    last = spark.read.parquet(f"{out_dir}/changes").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    current_persons(spark, out_dir, upto=last).write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={last}")
+    return last
+
+
 # Quality counts --------------------------------------------------------------
 
 _COUNTS = ["records", "valid_cpfs", "valid_birthdates", "valid_records"]

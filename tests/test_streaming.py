@@ -57,6 +57,21 @@ def test_person_stream_survives_restarts(spark, medium, arrival):
     assert spark_rows(cs.current_persons(spark, out + "/persons")) == spark_rows(jobs.resolve_persons(spark, medium))
 
 
+def test_compaction_keeps_the_person_table(spark, medium, arrival):
+    root, pieces, catalog = arrival
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = out + "/in"
+    _feed(spark, pieces[:3], folder)
+    cs.start_person_stream(cs.read_line_stream(spark, folder, "*.parquet", 1), catalog, out + "/p").awaitTermination()
+    before = spark_rows(cs.current_persons(spark, out + "/p"))
+    covered = cs.compact_person_changes(spark, out + "/p")
+    assert covered is not None
+    assert spark_rows(cs.current_persons(spark, out + "/p")) == before
+    _feed(spark, pieces[3:], folder)
+    cs.start_person_stream(cs.read_line_stream(spark, folder, "*.parquet", 1), catalog, out + "/p").awaitTermination()
+    assert spark_rows(cs.current_persons(spark, out + "/p")) == spark_rows(jobs.resolve_persons(spark, medium))
+
+
 def test_quality_stream_survives_restarts(spark, medium, arrival):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _run(spark, cs.start_quality_stream, arrival, out + "/quality", 3, PIECES, out + "/in")
