@@ -21,15 +21,22 @@ from cadastro.operators.ids import with_consecutive_ids
 from cadastro.session import checkpoint_dir
 
 
-def cpf_linked_clusters(persons: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def cpf_linked_clusters(persons: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Per person: the smallest (name, birthdate) member of its cluster and
-    the cluster size.  A person sharing no CPF is a cluster of one."""
+    the cluster size.  A person sharing no CPF is a cluster of one.
+
+    The loop always ends (labels only decrease); ``max_rounds`` makes it
+    fail instead of running longer than expected, never stop early."""
     checkpoint_dir(persons.sparkSession)
     people = with_consecutive_ids(persons.select("name", "birthdate", "vatid_cpfs"), ["name", "birthdate"], "p")
     people = people.checkpoint(eager=True)
     edges = people.select("p", F.explode("vatid_cpfs").alias("cpf")).checkpoint(eager=True)
     labels = people.select("p", F.col("p").alias("label"))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"CPF clusters did not settle within {max_rounds} rounds")
         cpf_label = edges.join(labels, "p").groupBy("cpf").agg(F.min("label").alias("cpf_label"))
         offered = edges.join(cpf_label, "cpf").groupBy("p").agg(F.min("cpf_label").alias("offer"))
         updated = (

@@ -1,4 +1,4 @@
-"""Streaming jobs: records arrive as several files, in two rounds with a
+"""Streaming jobs: records arrive as several files, in two arrivals with a
 restart in between; results must equal the batch jobs."""
 
 import tempfile
