@@ -12,6 +12,7 @@ T0 = datetime.datetime(2017, 3, 1)
 
 
 def listing(spark, names):
+    # Made-up drop-folder listings in the candidate-file naming scheme.
     return spark.createDataFrame([(f"/data/candidatos/{n}", T0) for n in names], "path string, modified_at timestamp")
 
 

@@ -54,6 +54,7 @@ def registry(spark, rows):
 
 def test_merge_keeps_stored_rows_and_reruns_cleanly(spark, staged):
     persons = identity.resolve_persons(staging.valid_records(staged, 2017))
+    # Made-up stored persons.
     stored = registry(spark, [(10, 2, "ANA", None, D(1964, 2, 29), '{"source_ids": [2], "vatid_cpfs": []}'),
                               (7, 4, "ZE", "1", None, None)])
     new_rows, merged = identity.merge_new_persons(stored, persons)
@@ -78,6 +79,7 @@ def test_consecutive_ids_follow_the_order(spark):
 
 
 def test_constraint_check_counts_every_rule(spark):
+    # Made-up tables with one planted fault per rule.
     sources = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b")], "id long, label string")
     persons = registry(
         spark,
