@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadastro.functions.binding import with_bound_columns
 from cadastro.functions.cpf import cpf_digits, cpf_from_digits, valid_cpf
-from cadastro.functions.dates import birth_date, birth_date_parts, date_from_parts, date_shape_groups, parts_from_groups
+from cadastro.functions.dates import birth_date_parts, date_from_parts, date_shape_groups, parts_from_groups
 from cadastro.functions.names import trim_spaces
 from cadastro.functions.records import (
     decode_latin1,

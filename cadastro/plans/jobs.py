@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.functions import lists
+from cadastro.functions.cpf import valid_cpf
+from cadastro.functions.dates import birth_date, birth_date_parts
 from cadastro.functions.records import decode_latin1
 from cadastro.operators import catalog, clusters, identity, reports, staging
 from cadastro.plans.load import AS_OF_YEAR, CandidateLoad
@@ -135,7 +137,7 @@ def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_cpfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and the checked CPF of every record."""
     picked = staging.pick_fields(tables.read_lines(spark, data_dir).select("line_id", "raw"), [("cpf_raw", 14)])
-    return picked.select("line_id", "cpf_raw", staging.valid_cpf(F.col("cpf_raw")).alias("cpf"))
+    return picked.select("line_id", "cpf_raw", valid_cpf(F.col("cpf_raw")).alias("cpf"))
 
 
 def _birth_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +147,14 @@ def _birth_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day, month and year parts of every record's birth date."""
     return _birth_raw(spark, data_dir).select(
-        "line_id", "birth_raw", staging.birth_date_parts(F.col("birth_raw"), AS_OF_YEAR).alias("parts")
+        "line_id", "birth_raw", birth_date_parts(F.col("birth_raw"), AS_OF_YEAR).alias("parts")
     )
 
 
 def normalize_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's birth date normalized to a date (NULL if impossible)."""
     return _birth_raw(spark, data_dir).select(
-        "line_id", "birth_raw", staging.birth_date(F.col("birth_raw"), AS_OF_YEAR).alias("birthdate")
+        "line_id", "birth_raw", birth_date(F.col("birth_raw"), AS_OF_YEAR).alias("birthdate")
     )
 
 
