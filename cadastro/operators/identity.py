@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cadastro.functions.lists import unpack_json_texts
 from cadastro.operators.ids import next_id, with_consecutive_ids
+from cadastro.operators.joins import broadcast_if_small
 
 PERSON_KEY = ["name", "birthdate"]
 
@@ -124,7 +125,7 @@ def person_provenance(persons: DataFrame, sources: DataFrame) -> DataFrame:
     exploded = persons.select(
         *PERSON_KEY, F.col("source_id").alias("_winner"), F.explode("source_ids").alias("source_id")
     )
-    return exploded.join(F.broadcast(catalog), "source_id", "left").select(
+    return exploded.join(broadcast_if_small(catalog), "source_id", "left").select(
         *PERSON_KEY,
         "source_id",
         "data_item",
@@ -139,7 +140,7 @@ def repeated_candidacies(persons: DataFrame, sources: DataFrame) -> DataFrame:
     years = sources.select(F.col("id").alias("source_id"), F.col("info.year").alias("year"))
     exploded = persons.select(*PERSON_KEY, F.explode("source_ids").alias("source_id"))
     return (
-        exploded.join(F.broadcast(years), "source_id")
+        exploded.join(broadcast_if_small(years), "source_id")
         .groupBy(*PERSON_KEY)
         .agg(F.array_sort(F.collect_set("year")).alias("years"))
         .where(F.size("years") >= 2)
@@ -218,7 +219,7 @@ def yearly_name_cpf(persons: DataFrame, sources: DataFrame) -> DataFrame:
     years = sources.select(F.col("id").alias("source_id"), F.col("info.year").alias("year"))
     seen = assigned.select("name", "vatid_cpf", F.explode("source_ids").alias("source_id"))
     return (
-        seen.join(F.broadcast(years), "source_id")
+        seen.join(broadcast_if_small(years), "source_id")
         .select("year", "name", F.col("vatid_cpf").alias("vatID-CPF"))
         .distinct()
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadastro.functions.lists import unpack_json_ints
 from cadastro.functions.names import first_word
+from cadastro.operators.joins import broadcast_if_small
 
 # Size of the approximate distinct-count sketches: 2**16 buckets, a relative
 # standard error near 0.4%, so estimates stay well within 2% of the exact
@@ -55,9 +56,9 @@ def source_frequency(registry: DataFrame) -> DataFrame:
 
 def labelled_source_frequency(freq: DataFrame, sources: DataFrame) -> DataFrame:
     """Source counts with the source label, least used first; ids missing
-    from the catalog are left out.  The catalog is small and broadcast."""
+    from the catalog are left out.  The catalog is broadcast when small."""
     labels = sources.select(F.col("id").cast("bigint").alias("source_id"), "label")
-    return freq.join(F.broadcast(labels), "source_id").select("source_id", "n", "label").orderBy("n", "source_id")
+    return freq.join(broadcast_if_small(labels), "source_id").select("source_id", "n", "label").orderBy("n", "source_id")
 
 
 def quality_profile(cleaned: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastro.functions.binding import with_bound_columns
+from cadastro.operators.joins import broadcast_if_small
 from cadastro.functions.cpf import cpf_digits, cpf_from_digits, valid_cpf
 from cadastro.functions.dates import birth_date_parts, date_from_parts, date_shape_groups, parts_from_groups
 from cadastro.functions.names import trim_spaces
@@ -101,7 +102,7 @@ def stage_records(
     )
     if source_ids is not None:
         files = files.where(F.col("source_id").isin(list(source_ids)))
-    tagged = lines.join(F.broadcast(files), "data_item")
+    tagged = lines.join(broadcast_if_small(files), "data_item")
     picked = pick_fields(tagged.select("line_id", "source_id", "raw"), layout)
     return picked.select("line_id", F.col("source_id").cast("bigint").alias("source_id"), *[n for n, _ in layout])
 
@@ -221,8 +222,7 @@ def duplicate_records(lines: DataFrame, broadcast_rows: int = DUPLICATE_BROADCAS
         .select("data_item", "_h", "_n")
         .checkpoint(eager=True)
     )
-    small = candidates.count() <= broadcast_rows
-    repeated = keyed.join(F.broadcast(candidates) if small else candidates, ["data_item", "_h", "_n"], "left_semi")
+    repeated = keyed.join(broadcast_if_small(candidates, broadcast_rows), ["data_item", "_h", "_n"], "left_semi")
     return (
         repeated.groupBy("data_item", "raw")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"))

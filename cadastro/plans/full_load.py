@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.operators import identity, reports
+from cadastro.operators.joins import broadcast_if_small
 from cadastro.plans.load import DEFAULTS, CandidateLoad, LoadSettings
 from cadastro.session import new_output_dir
 from cadastro.sinks import files
@@ -65,7 +66,7 @@ def export_persons_by_source(spark: SparkSession, persons: DataFrame, sources: D
     file_sources = sources.select(F.col("id").alias("source_id"), F.col("info.data_item").alias("data_item")).where(
         F.col("data_item").isNotNull()
     )
-    rows = persons.join(F.broadcast(file_sources.select("source_id")), "source_id", "left_semi").select(
+    rows = persons.join(broadcast_if_small(file_sources.select("source_id")), "source_id", "left_semi").select(
         "source_id", "name", "birthdate", F.col("vatid_cpf").alias("vatID_cpf")
     )
     files.write_csv_per_key(rows, out_dir, "source_id", ["name", "birthdate"])

@@ -16,6 +16,7 @@ from cadastro.functions.cpf import valid_cpf
 from cadastro.functions.dates import birth_date, birth_date_parts
 from cadastro.functions.records import decode_latin1
 from cadastro.operators import catalog, clusters, identity, reports, staging
+from cadastro.operators.joins import broadcast_if_small
 from cadastro.plans.load import AS_OF_YEAR, CandidateLoad
 from cadastro.session import new_output_dir
 from cadastro.sinks import files
@@ -188,7 +189,9 @@ def legacy_consolidated_extract(spark: SparkSession, data_dir: str) -> DataFrame
     listing = tables.read_listing(spark, data_dir)
     file_list = catalog.legacy_file_list(listing)
     lines = tables.read_lines(spark, data_dir)
-    numbered = lines.join(F.broadcast(file_list.select(F.col("id").alias("source_id"), F.col("filename").alias("data_item"))), "data_item")
+    numbered = lines.join(
+        broadcast_if_small(file_list.select(F.col("id").alias("source_id"), F.col("filename").alias("data_item"))), "data_item"
+    )
     picked = staging.pick_fields(numbered.select("line_id", "source_id", "raw"), staging.LEGACY_LAYOUT)
     extract = picked.select(*[n for n, _ in staging.LEGACY_LAYOUT], "source_id")
     out = new_output_dir(spark, "legacy_extract")
@@ -217,7 +220,7 @@ def approx_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_with_year(load: CandidateLoad) -> DataFrame:
-    return load.cleaned().join(F.broadcast(load.source_years()), "source_id")
+    return load.cleaned().join(broadcast_if_small(load.source_years()), "source_id")
 
 
 def approx_distinct_names_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +231,7 @@ def approx_distinct_names_by_year(spark: SparkSession, data_dir: str) -> DataFra
 def birth_date_status_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How staged birth dates parse, per election year of the file."""
     load = CandidateLoad(spark, data_dir)
-    statuses = load.staged().join(F.broadcast(load.source_years()), "source_id").select(
+    statuses = load.staged().join(broadcast_if_small(load.source_years()), "source_id").select(
         "year", staging.birth_date_status(F.col("birth_raw"), AS_OF_YEAR).alias("status")
     )
     return reports.birth_date_status_by_year(statuses)
@@ -380,7 +383,7 @@ def load_source_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     load = CandidateLoad(spark, data_dir)
     counts = reports.source_counts(load.persons(), "source_ids")
     labels = load.sources().select(F.col("id").alias("source_id"), "label")
-    return counts.join(F.broadcast(labels), "source_id", "left").select("source_id", "n", "label")
+    return counts.join(broadcast_if_small(labels), "source_id", "left").select("source_id", "n", "label")
 
 
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
