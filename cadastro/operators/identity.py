@@ -157,7 +157,7 @@ def new_persons(registry: DataFrame, persons: DataFrame) -> DataFrame:
 def append_ids(registry: DataFrame, persons: DataFrame) -> DataFrame:
     """Ids for new persons, continuing after the highest stored id."""
     fresh = new_persons(registry, persons)
-    return with_consecutive_ids(fresh, PERSON_KEY, "id", next_id(registry))
+    return with_consecutive_ids(fresh, None, "id", next_id(registry))
 
 
 def person_info_json(source_ids: str = "source_ids", vatid_cpfs: str = "vatid_cpfs") -> Column:
@@ -200,7 +200,7 @@ def reconcile(registry: DataFrame, persons: DataFrame) -> DataFrame:
 def stored_person_table(persons: DataFrame) -> DataFrame:
     """The person table of a first load: ids 1..N, NULL CPF and the
     provenance lists in ``info``."""
-    numbered = with_consecutive_ids(persons, PERSON_KEY, "id", 1)
+    numbered = with_consecutive_ids(persons, None, "id", 1)
     return numbered.select(
         "id",
         "source_id",

@@ -27,16 +27,22 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 def with_consecutive_ids(
     df: DataFrame,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str | Column] | None,
     id_col: str = "id",
     start: int | Column = 1,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start + 1, ...`` in the
-    given order (ties broken arbitrarily but consistently)."""
+    given order (ties broken arbitrarily but consistently).
+
+    With ``order_by=None`` any row may take any id: the rows are stored as
+    they are, with no range shuffle or sort."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    order = _order_columns(order_by)
-    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    if order_by is None:
+        placed = df.checkpoint(eager=True)
+    else:
+        order = _order_columns(order_by)
+        placed = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = placed.withColumn("_row_key", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_row_key", _ROW_BITS))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

@@ -104,3 +104,9 @@ def test_constraint_check_counts_every_rule(spark):
     }
     with pytest.raises(reports.ConstraintViolation):
         reports.enforce_constraints(reports.check_constraints(sources, persons))
+
+
+def test_unordered_ids_are_consecutive(spark):
+    df = spark.range(0, 3000, numPartitions=6).select((F.col("id") * 31).alias("k"))
+    ids = sorted(r.n for r in with_consecutive_ids(df, None, "n", 7).collect())
+    assert ids == list(range(7, 3007))
