@@ -2,6 +2,7 @@
 written files."""
 
 import csv
+import re
 import glob
 import io
 import tempfile
@@ -110,6 +111,7 @@ def test_person_export_writes_each_person_once(spark, small):
         assert len(body) == n
         assert body == sorted(body, key=lambda r: (r[0].encode("utf-8"), r[1]))
         assert all(r[2] == "" for r in body)
+        assert all(re.fullmatch(r"\d{4}-\d{2}-\d{2}", r[1]) for r in body)
         written += len(body)
     assert written == stored.persons.count()
     assert min(per_source.values()) == 0
