@@ -59,17 +59,24 @@ def full_candidate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_full_load(spark, data_dir).persons
 
 
-def export_persons_by_source(spark: SparkSession, persons: DataFrame, sources: DataFrame, out_dir: str) -> DataFrame:
+def export_persons_by_source(
+    spark: SparkSession, persons: DataFrame, sources: DataFrame, out_dir: str, collation: str | None = None
+) -> DataFrame:
     """One CSV with header per file source, holding the persons whose
     winning source it is, sorted by name then birth date.  Sources without
-    persons get a header-only file.  Returns persons per file source."""
+    persons get a header-only file.  Returns persons per file source.
+
+    Names sort in binary (code point) order unless ``collation`` names a
+    Spark collation such as ``"pt"``; it only orders the rows, it never
+    changes which names are the same person."""
     file_sources = sources.select(F.col("id").alias("source_id"), F.col("info.data_item").alias("data_item")).where(
         F.col("data_item").isNotNull()
     )
     rows = persons.join(broadcast_if_small(file_sources.select("source_id")), "source_id", "left_semi").select(
         "source_id", "name", "birthdate", F.col("vatid_cpf").alias("vatID_cpf")
     )
-    files.write_csv_per_key(rows, out_dir, "source_id", ["name", "birthdate"])
+    name_order = F.collate(F.col("name"), collation) if collation else F.col("name")
+    files.write_csv_per_key(rows, out_dir, "source_id", [name_order, F.col("birthdate")])
     counts = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("persons"))
     per_source = file_sources.join(counts, "source_id", "left").select(
         F.col("source_id").cast("bigint").alias("source_id"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # CSV options for exports: quote only when needed, double quotes inside
 # quotes, NULL as an empty field, and no trimming of values.
@@ -41,7 +41,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     df.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
-def write_csv_per_key(df: DataFrame, path: str, key: str, order_within: list[str]) -> None:
+def write_csv_per_key(df: DataFrame, path: str, key: str, order_within: list[str | Column]) -> None:
     """One CSV file with header per key value, rows sorted inside it.
 
     Rows are hash-partitioned on the key so each key is written by one task;

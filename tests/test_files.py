@@ -180,3 +180,26 @@ def test_split_records_after_a_closing_quote():
     assert list(split_records(iter([b'"a"\\\n"b"\n']), b"\n")) == [b'"a"\\', b'"b"']
     assert list(split_records(iter([b'"a"\\\r\n"b"\r\n']))) == [b'"a"\\', b'"b"']
     assert list(split_records(iter([b'a\\\nb\n']), b"\n")) == [b'a\\\nb']
+
+
+def test_person_export_can_sort_by_portuguese_collation(spark):
+    import datetime
+
+    # Made-up persons and catalog.
+    persons = spark.createDataFrame(
+        [(1, 7, "ZÉ", None, datetime.date(1970, 1, 1)), (2, 7, "ÁLVARO", None, datetime.date(1960, 1, 1)),
+         (3, 7, "ANA", None, datetime.date(1950, 1, 1))],
+        "id long, source_id long, name string, vatid_cpf string, birthdate date",
+    )
+    sources = spark.createDataFrame([(7, ("f.txt",))], "id long, info struct<data_item: string>")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    export_persons_by_source(spark, persons, sources, out + "/bin")
+    export_persons_by_source(spark, persons, sources, out + "/pt", collation="pt")
+
+    def names(folder):
+        (part,) = glob.glob(f"{folder}/source_id=7/*.csv")
+        with open(part, newline="", encoding="utf-8") as f:
+            return [r[0] for r in list(csv.reader(f))[1:]]
+
+    assert names(out + "/bin") == ["ANA", "ZÉ", "ÁLVARO"]
+    assert names(out + "/pt") == ["ÁLVARO", "ANA", "ZÉ"]
