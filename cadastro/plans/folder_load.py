@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.operators import catalog, identity, reports, staging
+from cadastro.plans.jobs import transcode_lines
 from cadastro.plans.load import DEFAULTS, LoadSettings
 from cadastro.sinks import files
 from cadastro.sources.files import list_files, read_record_files
@@ -41,3 +42,13 @@ def load_folder(
     lists = stored.select(F.col("info.source_ids").alias("ids"))
     files.write_parquet(reports.source_counts(lists, "ids"), f"{out_dir}/source_counts")
     return stored
+
+
+def transcode_folder(spark: SparkSession, folder: str, out_dir: str, glob: str = "*", line_end: bytes = b"\n") -> DataFrame:
+    """Re-encode the ISO-8859-1 files of ``folder`` as UTF-8 text, one
+    output file per input file with its records in order; returns the
+    decoded records."""
+    records = read_record_files(spark, list_files(spark, folder, glob), line_end)
+    texts = transcode_lines(records)
+    files.write_text_per_key(texts, out_dir, "data_item", "text", ["line_id"])
+    return texts

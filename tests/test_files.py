@@ -203,3 +203,18 @@ def test_person_export_can_sort_by_portuguese_collation(spark):
 
     assert names(out + "/bin") == ["ANA", "ZÉ", "ÁLVARO"]
     assert names(out + "/pt") == ["ÁLVARO", "ANA", "ZÉ"]
+
+
+def test_transcode_folder_round_trip(spark):
+    from cadastro.plans.folder_load import transcode_folder
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up Latin-1 records, one with a quoted line break.
+    data = b'"JO\xc3O";"1"\r\n"A\nB";"\xc7"\r\n'
+    with open(f"{folder}/in.txt", "wb") as f:
+        f.write(data)
+    out = folder + "/utf8"
+    transcode_folder(spark, folder, out, "*.txt")
+    (part,) = glob.glob(f"{out}/data_item=in.txt/*.txt")
+    with open(part, encoding="utf-8", newline="") as f:
+        assert f.read() == data.decode("latin-1")
