@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 # Portuguese month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ["JAN", "FEV", "MAR", "ABR", "MAI", "JUN", "JUL", "AGO", "SET", "OUT", "NOV", "DEZ"]
 
-# Groups: 1 day, 2 numeric month, 3 letter month, 4 four-digit year,
-# 5 two-digit year.  The second alternative matches anything else, leaving
-# every group empty, so one regexp_replace both tests and splits the value.
-_DATE_SHAPE = (
-    r"^\s*+(\d\d)[-/]?(?:(\d\d)|([A-Za-z]+))[-/]?(?:(\d\d\d\d)|(\d\d))\s*\z"
-    r"|^[\s\S]*+\z"
-)
+# Three tokens: day, month, year.  What kind of month and year they are is
+# decided afterwards.  The second alternative matches anything else and leaves
+# all tokens empty, so one replacement both tests and splits the value.
+_DATE_TOKENS = r"^\s*+(\d{2})[-/]?(\d{2}|[A-Za-z]+)[-/]?(\d{4}|\d{2})\s*\z|^[\s\S]*+\z"
 
 
 def default_as_of_year() -> int:
@@ -32,33 +29,28 @@ def default_as_of_year() -> int:
     return datetime.date.today().year
 
 
-def _month_lookup() -> Column:
-    pairs = []
-    for number, name in enumerate(MONTH_ABBREVIATIONS, start=1):
-        pairs += [F.lit(name), F.lit(number)]
-    return F.create_map(*pairs)
+def date_tokens(raw: Column) -> Column:
+    """``[day, month, year]`` of a raw date as texts, all ``''`` when it does
+    not have the accepted shape; NULL for NULL."""
+    return F.split(F.regexp_replace(raw, _DATE_TOKENS, "$1 $2 $3"), " ")
 
 
-def _parts_from_groups(groups: Column, as_of_year: int, allow_day_31: bool) -> Column:
-    day_text = F.get(groups, 0)
-    day = day_text.cast("int")
-    numeric_month = F.get(groups, 1)
-    letters = F.get(groups, 2)
-    month = F.when(numeric_month != "", numeric_month.cast("int")).otherwise(
-        F.try_element_at(_month_lookup(), F.upper(F.substring(letters, 1, 3)))
-    )
-    long_year = F.get(groups, 3)
-    year = F.when(long_year != "", long_year.cast("int")).otherwise(
-        F.get(groups, 4).cast("int") + 1900
-    )
-    max_day = 31 if allow_day_31 else 30
-    in_range = (
-        day.between(1, max_day)
-        & month.between(1, 12)
-        & (year < as_of_year)
-    )
-    parts = F.when(in_range, F.array(day, month, year)).otherwise(F.array().cast("array<int>"))
-    return F.when(day_text != "", parts)
+def _month_number(token: Column) -> Column:
+    """1 to 12 for a month's name, the number itself for digits, else NULL."""
+    position = F.array_position(F.lit(MONTH_ABBREVIATIONS), F.upper(F.left(token, F.lit(3)))).cast("int")
+    return F.coalesce(token.try_cast("int"), F.nullif(position, F.lit(0)))
+
+
+def parts_from_tokens(tokens: Column, as_of_year: int | None = None, allow_day_31: bool = False) -> Column:
+    """``[day, month, year]`` as numbers from :func:`date_tokens`."""
+    before = default_as_of_year() if as_of_year is None else as_of_year
+    day = F.get(tokens, 0).try_cast("int")
+    month = _month_number(F.get(tokens, 1))
+    century = F.when(F.length(F.get(tokens, 2)) == 2, 1900).otherwise(0)
+    year = F.get(tokens, 2).try_cast("int") + century
+    valid = day.between(1, 31 if allow_day_31 else 30) & month.between(1, 12) & (year < before)
+    nothing = F.array().cast("array<int>")
+    return F.when(day.isNotNull(), F.when(valid, F.array(day, month, year)).otherwise(nothing))
 
 
 def birth_date_parts(raw: Column, as_of_year: int | None = None, allow_day_31: bool = False) -> Column:
@@ -67,11 +59,8 @@ def birth_date_parts(raw: Column, as_of_year: int | None = None, allow_day_31: b
     NULL when the value does not have the accepted shape (or is NULL);
     ``[]`` when it has the shape but a part is out of range.
     """
-    if as_of_year is None:
-        as_of_year = default_as_of_year()
-    groups = F.split(F.regexp_replace(raw, _DATE_SHAPE, "$1,$2,$3,$4,$5"), ",")
-    bound = F.transform(F.array(groups), lambda g: _parts_from_groups(g, as_of_year, allow_day_31))
-    return F.get(bound, 0)
+    split_once = F.transform(F.array(date_tokens(raw)), lambda t: parts_from_tokens(t, as_of_year, allow_day_31))
+    return F.get(split_once, 0)
 
 
 def date_from_parts(parts: Column) -> Column:
@@ -95,14 +84,3 @@ def birth_date(raw: Column, as_of_year: int | None = None, allow_day_31: bool =
     """Normalized birth date of a raw value; never fails."""
     parts = birth_date_parts(raw, as_of_year, allow_day_31)
     return F.get(F.transform(F.array(parts), date_from_parts), 0)
-
-
-def date_shape_groups(raw: Column) -> Column:
-    """The five capture groups of the accepted shape (all ``''`` when the
-    value does not have it); NULL for NULL."""
-    return F.split(F.regexp_replace(raw, _DATE_SHAPE, "$1,$2,$3,$4,$5"), ",")
-
-
-def parts_from_groups(groups: Column, as_of_year: int | None = None, allow_day_31: bool = False) -> Column:
-    """``[day, month, year]`` from :func:`date_shape_groups`."""
-    return _parts_from_groups(groups, default_as_of_year() if as_of_year is None else as_of_year, allow_day_31)

@@ -1,15 +1,9 @@
 """Clusters of persons linked by shared CPFs (connected components).
 
-Persons and CPFs form a bipartite graph.  Persons are numbered in (name,
-birthdate) order, so the smallest number in a cluster is its smallest
-member.  Each person starts labelled with its own number; every round, each
-CPF takes the smallest label of its persons and each person the smallest
-label of its CPFs.  Labels only decrease, so the loop stops once a round
-changes nothing, after at most the diameter of the largest cluster.  Rounds
-are joins and hash aggregations on integer keys (a CPF listed by very many
-persons is reduced map-side, and AQE splits its skewed join partition), and
-each round's labels are checkpointed so lineage stays short however many
-rounds run.
+Persons and CPFs form a graph: persons are numbered in (name, birthdate)
+order, so the smallest number in a cluster is its smallest member, and a CPF
+is the negative of its digits.  The number of rounds grows with the logarithm
+of the longest chain of persons.
 """
 
 from __future__ import annotations
@@ -17,47 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastro.operators.components import connected_components
 from cadastro.operators.ids import with_consecutive_ids
 from cadastro.session import checkpoint_dir
 
 
-def cpf_linked_clusters(persons: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def cpf_linked_clusters(persons: DataFrame) -> DataFrame:
     """Per person: the smallest (name, birthdate) member of its cluster and
-    the cluster size.  A person sharing no CPF is a cluster of one.
-
-    The loop always ends (labels only decrease); ``max_rounds`` makes it
-    fail instead of running longer than expected, never stop early."""
+    the cluster size.  A person sharing no CPF is a cluster of one."""
     checkpoint_dir(persons.sparkSession)
     people = with_consecutive_ids(persons.select("name", "birthdate", "vatid_cpfs"), ["name", "birthdate"], "p")
     people = people.checkpoint(eager=True)
-    edges = people.select("p", F.explode("vatid_cpfs").alias("cpf")).checkpoint(eager=True)
-    labels = people.select("p", F.col("p").alias("label"))
-    rounds = 0
-    while True:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"CPF clusters did not settle within {max_rounds} rounds")
-        cpf_label = edges.join(labels, "p").groupBy("cpf").agg(F.min("label").alias("cpf_label"))
-        offered = edges.join(cpf_label, "cpf").groupBy("p").agg(F.min("cpf_label").alias("offer"))
-        updated = (
-            labels.join(offered, "p", "left")
-            .select(
-                "p",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        labels = updated.select("p", "label")
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    links = people.select(F.col("p").alias("a"), F.explode("vatid_cpfs").alias("cpf"))
+    groups = connected_components(links.select("a", (-1 - F.col("cpf").cast("bigint")).alias("b")))
+    members = people.select("p").join(groups.withColumnRenamed("node", "p"), "p", "left")
+    members = members.withColumn("component", F.coalesce("component", "p"))
+    firsts = members.groupBy("component").agg(F.min("p").alias("label"), F.count(F.lit(1)).alias("cluster_size"))
+    labels = members.join(firsts, "component").select("p", "label", "cluster_size")
     smallest = people.select(
         F.col("p").alias("label"), F.col("name").alias("cluster_name"), F.col("birthdate").alias("cluster_birthdate")
     )
     return (
         labels.join(people.select("p", "name", "birthdate"), "p")
-        .join(sizes, "label")
         .join(smallest, "label")
         .select(
             "name",

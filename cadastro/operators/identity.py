@@ -97,7 +97,9 @@ def assign_cpfs(people: DataFrame, key: list[str], cpf_list: str = "vatid_cpfs")
         .groupBy("_cpf")
         .agg(F.count(F.lit(1)).alias("_claims"))
     )
-    single = people.withColumn("_cpf", F.when(F.size(cpf_list) == 1, F.get(F.col(cpf_list), 0)))
+    # Rows without exactly one CPF join nothing; a key of their own spreads them over all tasks.
+    own_key = F.concat(F.lit("none:"), F.xxhash64(*key).cast("string"))
+    single = people.withColumn("_cpf", F.when(F.size(cpf_list) == 1, F.get(F.col(cpf_list), 0)).otherwise(own_key))
     joined = single.join(claims, "_cpf", "left")
     status = _cpf_status(F.col(cpf_list), F.col("_claims"))
     return joined.withColumn("cpf_status", status).withColumn(

@@ -219,3 +219,9 @@ def enforce_constraints(violations: DataFrame) -> None:
     if broken:
         detail = ", ".join(f"{r.table_name}/{r.rule}={r.violations}" for r in broken)
         raise ConstraintViolation(f"table rules broken: {detail}")
+
+
+def enforce_new_ids(stored: DataFrame, new_rows: DataFrame) -> None:
+    """Raise :class:`ConstraintViolation` when a new row's id is already stored."""
+    if not new_rows.join(stored.select("id"), "id", "left_semi").isEmpty():
+        raise ConstraintViolation("table rules broken: person/primary_key_id repeats a stored id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cadastro.functions.binding import with_bound_columns
 from cadastro.operators.joins import broadcast_if_small
 from cadastro.functions.cpf import cpf_digits, cpf_from_digits, valid_cpf
-from cadastro.functions.dates import birth_date_parts, date_from_parts, date_shape_groups, parts_from_groups
+from cadastro.functions.dates import birth_date_parts, date_from_parts, date_tokens, parts_from_tokens
 from cadastro.functions.names import trim_spaces
 from cadastro.functions.records import (
     decode_latin1,
@@ -120,12 +120,12 @@ def clean_records(staged: DataFrame, as_of_year: int | None = None) -> DataFrame
         {
             "clean_name": F.coalesce(trim_spaces(F.col("name")), F.lit("")),
             "_digits": cpf_digits(F.col("cpf_raw")),
-            "_groups": date_shape_groups(F.col("birth_raw")),
+            "_tokens": date_tokens(F.col("birth_raw")),
         },
     )
     step2 = with_bound_columns(
         step1,
-        {"cpf": cpf_from_digits(F.col("_digits")), "_parts": parts_from_groups(F.col("_groups"), as_of_year)},
+        {"cpf": cpf_from_digits(F.col("_digits")), "_parts": parts_from_tokens(F.col("_tokens"), as_of_year)},
         keep + ["clean_name"],
     )
     return with_bound_columns(step2, {"birthdate": date_from_parts(F.col("_parts"))}, keep + ["clean_name", "cpf"])

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastro.operators import catalog, identity, reports, staging
+from cadastro.operators import catalog, identity, staging
+from cadastro.plans.full_load import store_load
 from cadastro.plans.jobs import transcode_lines
 from cadastro.plans.load import DEFAULTS, LoadSettings
 from cadastro.sinks import files
@@ -27,21 +28,14 @@ def load_folder(
     manifest = catalog.file_manifest(listing, settings.glob)
     numbered = catalog.number_files(manifest).checkpoint(eager=True)
     parsed = catalog.parse_file_names(numbered)
-    sources = files.write_parquet(
-        catalog.source_catalog(parsed, settings.repo_url, settings.authority_name, settings.authority_url),
-        f"{out_dir}/source",
-    )
+    sources = catalog.source_catalog(parsed, settings.repo_url, settings.authority_name, settings.authority_url)
+    sources = sources.checkpoint(eager=True)
     # Only files the catalog knows are opened.
     wanted = numbered.join(parsed.select("id"), "id").select("path")
     records = read_record_files(spark, wanted, line_end)
     valid = staging.valid_records(staging.stage_records(records, sources), settings.as_of_year)
     persons = identity.stored_person_table(identity.resolve_persons(valid))
-    reports.enforce_constraints(reports.check_constraints(sources, persons))
-    stored = files.write_parquet(persons, f"{out_dir}/person")
-    files.write_parquet(reports.first_name_frequency(stored), f"{out_dir}/first_names")
-    lists = stored.select(F.col("info.source_ids").alias("ids"))
-    files.write_parquet(reports.source_counts(lists, "ids"), f"{out_dir}/source_counts")
-    return stored
+    return store_load(sources, persons, out_dir)[1]
 
 
 def transcode_folder(spark: SparkSession, folder: str, out_dir: str, glob: str = "*", line_end: bytes = b"\n") -> DataFrame:

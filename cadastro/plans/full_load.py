@@ -23,6 +23,21 @@ from cadastro.sinks import files
 PERSON_EXPORT_HEADER = "name,birthdate,vatID_cpf"
 
 
+def store_load(sources: DataFrame, persons: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Check every table rule, then store the source and person tables and
+    both summaries under ``out``.  A violation raises
+    :class:`cadastro.operators.reports.ConstraintViolation` before anything
+    is written."""
+    sources = sources.checkpoint(eager=True)
+    reports.enforce_constraints(reports.check_constraints(sources, persons))
+    stored_sources = files.write_parquet(sources, f"{out}/source")
+    stored = files.write_parquet(persons, f"{out}/person")
+    files.write_parquet(reports.first_name_frequency(stored), f"{out}/first_names")
+    lists = stored.select(F.col("info.source_ids").alias("ids"))
+    files.write_parquet(reports.source_counts(lists, "ids"), f"{out}/source_counts")
+    return stored_sources, stored
+
+
 @dataclass(frozen=True)
 class StoredLoad:
     """Where one load stored its tables, and the stored tables."""
@@ -41,16 +56,9 @@ def run_full_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = out_dir or new_output_dir(spark, "load")
     load = CandidateLoad(spark, data_dir, settings)
-    sources = files.write_parquet(load.sources(), f"{out}/source")
     # The ids step stores its ordered rows in the checkpoint folder, so the
-    # rule check and the write below read the same persons with the same ids.
-    persons = identity.stored_person_table(load.persons())
-    violations = reports.check_constraints(sources, persons)
-    reports.enforce_constraints(violations)
-    stored = files.write_parquet(persons, f"{out}/person")
-    files.write_parquet(reports.first_name_frequency(stored), f"{out}/first_names")
-    lists = stored.select(F.col("info.source_ids").alias("ids"))
-    files.write_parquet(reports.source_counts(lists, "ids"), f"{out}/source_counts")
+    # rule check and the write read the same persons with the same ids.
+    sources, stored = store_load(load.sources(), identity.stored_person_table(load.persons()), out)
     return StoredLoad(out, sources, stored)
 
 

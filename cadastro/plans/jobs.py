@@ -8,6 +8,8 @@ Jobs that store tables or exports write them below
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,9 +132,10 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.duplicate_records(tables.read_lines(spark, data_dir))
 
 
-def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of catalogued files tagged with their source id."""
-    return CandidateLoad(spark, data_dir).staged()
+def stage_records(spark: SparkSession, data_dir: str, source_ids: Iterable[int] | None = None) -> DataFrame:
+    """Records of catalogued files, or of some sources only, tagged with their source id."""
+    load = CandidateLoad(spark, data_dir)
+    return staging.stage_records(load.lines(), load.file_sources(), source_ids)
 
 
 def validate_cpfs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,12 +315,11 @@ def append_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_person_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly resolved persons into the stored person table."""
     registry = tables.read_persons(spark, data_dir)
-    new_rows, merged = identity.merge_new_persons(registry, CandidateLoad(spark, data_dir).persons())
-    checks = reports.check_constraints(
-        tables.read_sources(spark, data_dir).select("id", "label"),
-        new_rows.select("id", "source_id", "name", "birthdate", "vatid_cpf"),
-    ).where(~F.col("rule").isin("foreign_key_source_id", "primary_key_id"))
-    reports.enforce_constraints(checks.where(F.col("table_name") == "person"))
+    load = CandidateLoad(spark, data_dir)
+    new_rows, merged = identity.merge_new_persons(registry, load.persons())
+    # The new rows' sources are numbered by the catalog of the files that were just loaded.
+    reports.enforce_constraints(reports.check_constraints(load.sources(), new_rows))
+    reports.enforce_new_ids(registry, new_rows)
     return files.write_parquet(merged, new_output_dir(spark, "person"))
 
 
@@ -407,7 +409,7 @@ def publish_name_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
     load = CandidateLoad(spark, data_dir)
     published = identity.yearly_name_cpf(load.persons(), load.file_sources())
     out = new_output_dir(spark, "name_cpf")
-    files.write_csv_per_key(published, out, "year", ["name", "vatID-CPF"])
+    files.write_csv_per_key(published, out, "year", ["name", "vatID-CPF"], split_keys=True)
     return published
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # CSV options for exports: quote only when needed, double quotes inside
 # quotes, NULL as an empty field, and no trimming of values.
 CSV_EXPORT_OPTIONS = {
     "quote": '"',
     "escape": '"',
+    "comment": "\u0001",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -41,15 +43,19 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     df.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
-def write_csv_per_key(df: DataFrame, path: str, key: str, order_within: list[str | Column]) -> None:
-    """One CSV file with header per key value, rows sorted inside it.
+def write_csv_per_key(
+    df: DataFrame, path: str, key: str, order_within: list[str | Column], split_keys: bool = False
+) -> None:
+    """CSV with header in one folder per key value, rows in order.
 
-    Rows are hash-partitioned on the key so each key is written by one task;
-    the sort spills to disk, so a large key costs time, not memory.
+    By default each key gets a single file, written by one task; the sort
+    spills to disk, so a large key costs time, not memory.  With
+    ``split_keys`` the rows are dealt by ranges of the whole order, so
+    a large key is written by many tasks into consecutive files.
     """
+    dealt = df.repartitionByRange(F.col(key), *order_within) if split_keys else df.repartition(key)
     (
-        df.repartition(key)
-        .sortWithinPartitions(key, *order_within)
+        dealt.sortWithinPartitions(key, *order_within)
         .write.mode("overwrite")
         .options(**CSV_EXPORT_OPTIONS)
         .option("header", "true")

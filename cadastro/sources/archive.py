@@ -56,7 +56,7 @@ def split_records(chunks: Iterator[bytes], line_end: bytes = b"\r\n") -> Iterato
         pos = 0
         while pos < len(buffer):
             m = _RECORD.match(buffer, pos)
-            if not m.group(2):  # reached the end of the buffer: record may go on
+            if not m or not m.group(2):  # reached the end of the buffer: the record may go on
                 break
             yield m.group(1)
             pos = m.end()
@@ -64,6 +64,9 @@ def split_records(chunks: Iterator[bytes], line_end: bytes = b"\r\n") -> Iterato
     pos = 0
     while pos < len(pending):
         m = _RECORD.match(pending, pos)
+        if not m:  # the file ends within an escape: what is left is its last record
+            yield pending[pos:]
+            return
         yield m.group(1)
         pos = m.end() if m.end() > pos else len(pending)
 
