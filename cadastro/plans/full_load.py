@@ -54,7 +54,7 @@ def run_full_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     violation raises :class:`cadastro.operators.reports.ConstraintViolation`
     and nothing is written.
     """
-    out = out_dir or new_output_dir(spark, "load")
+    out = out_dir or new_output_dir(spark, "load", data_dir)
     load = CandidateLoad(spark, data_dir, settings)
     # The ids step stores its ordered rows in the checkpoint folder, so the
     # rule check and the write read the same persons with the same ids.

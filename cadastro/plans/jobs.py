@@ -17,7 +17,7 @@ from cadastro.functions import lists
 from cadastro.functions.cpf import valid_cpf
 from cadastro.functions.dates import birth_date, birth_date_parts
 from cadastro.functions.records import decode_latin1
-from cadastro.operators import catalog, clusters, identity, reports, staging
+from cadastro.operators import catalog, clusters, identity, recovery, reports, staging
 from cadastro.operators.joins import broadcast_if_small
 from cadastro.plans.load import AS_OF_YEAR, CandidateLoad
 from cadastro.session import new_output_dir
@@ -47,7 +47,7 @@ def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the source table: one source per file plus the
     electoral authority."""
     sources = CandidateLoad(spark, data_dir).sources()
-    return files.write_parquet(sources, new_output_dir(spark, "source"))
+    return files.write_parquet(sources, new_output_dir(spark, "source", data_dir))
 
 
 def register_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +80,13 @@ def source_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshed = catalog.refresh_catalog(
         tables.read_sources(spark, data_dir), load.numbered_files(), s.repo_url, s.authority_name, s.authority_url
     )
-    return files.write_parquet(refreshed, new_output_dir(spark, "source"))
+    return files.write_parquet(refreshed, new_output_dir(spark, "source", data_dir))
 
 
 def source_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat catalog of the files as one CSV with a header."""
     flat = catalog.flatten_sources(CandidateLoad(spark, data_dir).sources())
-    out = new_output_dir(spark, "sources_csv")
+    out = new_output_dir(spark, "sources_csv", data_dir)
     files.write_single_csv(flat, out, ["source_id"])
     return flat
 
@@ -113,7 +113,7 @@ def transcode_lines(lines: DataFrame) -> DataFrame:
 def transcode_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records decoded from ISO-8859-1, written as UTF-8 text per file."""
     texts = transcode_lines(tables.read_lines(spark, data_dir))
-    files.write_text_per_key(texts, new_output_dir(spark, "utf8"), "data_item", "text", ["line_id"])
+    files.write_text_per_key(texts, new_output_dir(spark, "utf8", data_dir), "data_item", "text", ["line_id"])
     return texts
 
 
@@ -171,13 +171,13 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged records dropped by validation, with the reason; stored as a
     quarantine table."""
     rejected = CandidateLoad(spark, data_dir).rejected()
-    return files.write_parquet(rejected, new_output_dir(spark, "rejected"))
+    return files.write_parquet(rejected, new_output_dir(spark, "rejected", data_dir))
 
 
 def legacy_flagged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lossless legacy load with a CPF validity flag, stored as a table."""
     flagged = staging.flagged_load(CandidateLoad(spark, data_dir).staged())
-    return files.write_parquet(flagged, new_output_dir(spark, "flagged"))
+    return files.write_parquet(flagged, new_output_dir(spark, "flagged", data_dir))
 
 
 def legacy_first_name_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def legacy_consolidated_extract(spark: SparkSession, data_dir: str) -> DataFrame
     )
     picked = staging.pick_fields(numbered.select("line_id", "source_id", "raw"), staging.LEGACY_LAYOUT)
     extract = picked.select(*[n for n, _ in staging.LEGACY_LAYOUT], "source_id")
-    out = new_output_dir(spark, "legacy_extract")
+    out = new_output_dir(spark, "legacy_extract", data_dir)
     files.write_csv(file_list.orderBy("id"), out + "/files")
     files.write_csv(extract, out + "/records")
     return extract
@@ -276,7 +276,7 @@ def load_assign_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign CPFs to the resolved persons and store the new snapshot."""
     persons = CandidateLoad(spark, data_dir).persons()
     assigned = identity.assign_cpfs(persons, identity.PERSON_KEY)
-    stored = files.write_parquet(assigned, new_output_dir(spark, "person_cpf"))
+    stored = files.write_parquet(assigned, new_output_dir(spark, "person_cpf", data_dir))
     return stored.select("name", "birthdate", "vatid_cpf", "cpf_status")
 
 
@@ -284,7 +284,7 @@ def assign_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign CPFs in the stored person table and store the new snapshot."""
     registry = identity.registry_cpf_lists(tables.read_persons(spark, data_dir))
     assigned = identity.assign_cpfs(registry.drop("vatid_cpf"), ["id"], "cpfs").drop("cpfs")
-    stored = files.write_parquet(assigned, new_output_dir(spark, "person_cpf"))
+    stored = files.write_parquet(assigned, new_output_dir(spark, "person_cpf", data_dir))
     return stored.select("id", "vatid_cpf", "cpf_status")
 
 
@@ -320,7 +320,7 @@ def incremental_person_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     # The new rows' sources are numbered by the catalog of the files that were just loaded.
     reports.enforce_constraints(reports.check_constraints(load.sources(), new_rows))
     reports.enforce_new_ids(registry, new_rows)
-    return files.write_parquet(merged, new_output_dir(spark, "person"))
+    return files.write_parquet(merged, new_output_dir(spark, "person", data_dir))
 
 
 def registry_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,9 +389,9 @@ def load_source_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute and overwrite both summary tables of the person table."""
+    """Recompute and store both summary tables of the person table; the latest version counts."""
     registry = tables.read_persons(spark, data_dir)
-    out = new_output_dir(spark, "summaries")
+    out = new_output_dir(spark, "summaries", data_dir)
     names = files.write_parquet(reports.first_name_frequency(registry), out + "/first_names")
     sources = files.write_parquet(reports.source_frequency(registry), out + "/source_counts")
     return names.select(F.lit("first_name").alias("summary"), F.col("word").alias("item"), F.col("freq").alias("n")).unionByName(
@@ -408,7 +408,7 @@ def publish_name_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly name and CPF dataset, written as one CSV folder per year."""
     load = CandidateLoad(spark, data_dir)
     published = identity.yearly_name_cpf(load.persons(), load.file_sources())
-    out = new_output_dir(spark, "name_cpf")
+    out = new_output_dir(spark, "name_cpf", data_dir)
     files.write_csv_per_key(published, out, "year", ["name", "vatID-CPF"], split_keys=True)
     return published
 
@@ -417,3 +417,29 @@ def source_person_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file source, persons it backs and persons it wins."""
     load = CandidateLoad(spark, data_dir)
     return identity.source_person_counts(load.persons(), load.file_sources())
+
+
+# Recovery -----------------------------------------------------------------
+
+
+def recover_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that validation drops, traced back to the persons they belong to."""
+    return recovery.recover_rejected_records(CandidateLoad(spark, data_dir).staged(), AS_OF_YEAR)
+
+
+def registry_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored person table made to keep its rules; rows beyond repair are stored apart."""
+    sources = tables.read_sources(spark, data_dir)
+    repaired, quarantined = recovery.repair_registry(tables.read_persons(spark, data_dir), sources)
+    repaired = repaired.checkpoint(eager=True)
+    checks = reports.check_constraints(sources, repaired)
+    reports.enforce_constraints(checks.where(F.col("table_name") == "person"))
+    out = new_output_dir(spark, "registry_repair", data_dir)
+    files.write_parquet(quarantined, f"{out}/quarantined")
+    return files.write_parquet(repaired, f"{out}/person")
+
+
+def detect_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each election year's files hold the CPF and the birth date."""
+    load = CandidateLoad(spark, data_dir)
+    return recovery.detect_layouts(staging.delimited_scan(load.lines()), load.file_sources(), AS_OF_YEAR)

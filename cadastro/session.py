@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,16 +38,39 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables."""
+    """Folder under which jobs write their tables, the same in every session with the same settings."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/cadastro-output"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/cadastro-output"
 
 
-def new_output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of one job."""
-    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of one job over one data folder."""
+    return f"{output_root(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    if not path_exists(spark, folder):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    names = [status.getPath().getName() for status in files]
+    return sorted(int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdigit())
+
+
+def new_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The next version of a job's results; earlier versions are left as they are."""
+    folder = job_dir(spark, job, data_dir)
+    return f"{folder}/v{max(_versions(spark, folder), default=0) + 1:06d}"
+
+
+def latest_output_dir(spark: SparkSession, job: str, data_dir: str) -> str | None:
+    """The last version of a job's results, where later steps find them."""
+    folder = job_dir(spark, job, data_dir)
+    versions = _versions(spark, folder)
+    return f"{folder}/v{versions[-1]:06d}" if versions else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -18,7 +18,7 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a table and return it read back, so later steps start from the
     stored files instead of recomputing the plan."""
     df.write.mode(mode).parquet(path)
@@ -31,7 +31,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str], header: bool
     (
         df.orderBy(*order_by)
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**CSV_EXPORT_OPTIONS)
         .option("header", str(header).lower())
         .csv(path)
@@ -40,7 +40,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str], header: bool
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Headerless (by default) CSV in as many files as partitions."""
-    df.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).option("header", str(header).lower()).csv(path)
+    df.write.mode("errorifexists").options(**CSV_EXPORT_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
 def write_csv_per_key(
@@ -56,7 +56,7 @@ def write_csv_per_key(
     dealt = df.repartitionByRange(F.col(key), *order_within) if split_keys else df.repartition(key)
     (
         dealt.sortWithinPartitions(key, *order_within)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**CSV_EXPORT_OPTIONS)
         .option("header", "true")
         .partitionBy(key)
@@ -84,7 +84,7 @@ def write_text_per_key(df: DataFrame, path: str, key: str, text_col: str, order_
         df.repartition(key)
         .sortWithinPartitions(key, *order_within)
         .select(key, text_col)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(key)
         .text(path)
     )

@@ -1,14 +1,15 @@
 """Streaming jobs over a data folder: the ``cand_lines`` table is read as a
 stream (each Parquet file of it a unit of arrival), the catalog of
 ``cand_files`` is static.  Each job runs until the available records are
-consumed and returns the stored result."""
+consumed and returns the stored result.  A job keeps its progress in a folder
+of its own per data folder, so running it again reads only what is new."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastro.plans.load import CandidateLoad
-from cadastro.session import new_output_dir
+from cadastro.session import job_dir, path_exists
 from cadastro.sinks.files import write_parquet
 from cadastro.sources.tables import LINES
 from cadastro.streaming import candidate_stream as cs
@@ -19,26 +20,28 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_catalog(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """The file sources, stored once so every micro-batch joins the same rows."""
-    return write_parquet(CandidateLoad(spark, data_dir).file_sources(), f"{out}/source")
+    """The file sources, stored once so that every batch, also after a restart, joins the same rows."""
+    if path_exists(spark, f"{out}/source/_SUCCESS"):
+        return spark.read.parquet(f"{out}/source")
+    return write_parquet(CandidateLoad(spark, data_dir).file_sources(), f"{out}/source", mode="append")
 
 
 def streaming_candidate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve persons from a stream of records; the current person table."""
-    out = new_output_dir(spark, "person_stream")
+    out = job_dir(spark, "person_stream", data_dir)
     cs.start_person_stream(_lines(spark, data_dir), _stored_catalog(spark, data_dir, out), out).awaitTermination()
     return cs.current_persons(spark, out)
 
 
 def streaming_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts kept current over a stream of records."""
-    out = new_output_dir(spark, "quality_stream")
+    out = job_dir(spark, "quality_stream", data_dir)
     cs.start_quality_stream(_lines(spark, data_dir), _stored_catalog(spark, data_dir, out), out).awaitTermination()
     return cs.current_quality(spark, out)
 
 
 def streaming_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid records quarantined from a stream of records."""
-    out = new_output_dir(spark, "reject_stream")
+    out = job_dir(spark, "reject_stream", data_dir)
     cs.start_reject_stream(_lines(spark, data_dir), _stored_catalog(spark, data_dir, out), out).awaitTermination()
     return cs.quarantined(spark, out)
