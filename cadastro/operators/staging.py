@@ -107,10 +107,15 @@ def stage_records(
     return picked.select("line_id", F.col("source_id").cast("bigint").alias("source_id"), *[n for n, _ in layout])
 
 
-def clean_records(staged: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def clean_records(
+    staged: DataFrame, as_of_year: int | None = None, allow_day_31: bool = False, reject_repeated: bool = False
+) -> DataFrame:
     """Add ``clean_name`` (trimmed, NULL as ``''``), ``cpf`` and
     ``birthdate`` to staged records.
 
+    ``allow_day_31`` accepts births on a 31st, and ``reject_repeated`` refuses
+    CPFs of eleven equal digits.
+
     Each intermediate (CPF digits, date groups, date parts) is bound once and
     read by the next step, so every regular expression runs once per record.
     """
@@ -125,19 +130,24 @@ def clean_records(staged: DataFrame, as_of_year: int | None = None) -> DataFrame
     )
     step2 = with_bound_columns(
         step1,
-        {"cpf": cpf_from_digits(F.col("_digits")), "_parts": parts_from_tokens(F.col("_tokens"), as_of_year)},
+        {
+            "cpf": cpf_from_digits(F.col("_digits"), reject_repeated),
+            "_parts": parts_from_tokens(F.col("_tokens"), as_of_year, allow_day_31),
+        },
         keep + ["clean_name"],
     )
     return with_bound_columns(step2, {"birthdate": date_from_parts(F.col("_parts"))}, keep + ["clean_name", "cpf"])
 
 
-def valid_records(staged: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def valid_records(
+    staged: DataFrame, as_of_year: int | None = None, allow_day_31: bool = False, reject_repeated: bool = False
+) -> DataFrame:
     """Staged records whose CPF and birth date are both valid.
 
     Columns ``line_id, source_id, name, cpf, birthdate``; repeated records
     stay separate rows and names are never validated.
     """
-    cleaned = clean_records(staged, as_of_year)
+    cleaned = clean_records(staged, as_of_year, allow_day_31, reject_repeated)
     return cleaned.where(F.col("cpf").isNotNull() & F.col("birthdate").isNotNull()).select(
         "line_id", "source_id", F.col("clean_name").alias("name"), "cpf", "birthdate"
     )
@@ -151,10 +161,12 @@ def rejection_reason(cpf: Column, birthdate: Column) -> Column:
     )
 
 
-def rejected_records(staged: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def rejected_records(
+    staged: DataFrame, as_of_year: int | None = None, allow_day_31: bool = False, reject_repeated: bool = False
+) -> DataFrame:
     """Staged records dropped by validation, with the reason: ``cpf``,
     ``birthdate`` or ``both``."""
-    cleaned = clean_records(staged, as_of_year)
+    cleaned = clean_records(staged, as_of_year, allow_day_31, reject_repeated)
     return (
         cleaned.select("line_id", "source_id", rejection_reason(F.col("cpf"), F.col("birthdate")).alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -67,6 +67,18 @@ def full_candidate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_full_load(spark, data_dir).persons
 
 
+#: Files of 1994 have one field fewer before the birth date.  Births on a 31st
+#: count, and CPFs of eleven equal digits are placeholders.
+CORRECTED = LoadSettings(positions_by_year={"1994": {"birth_raw": 26}}, allow_day_31=True, reject_repeated_cpfs=True)
+
+
+def corrected_candidate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load with the older layout, births on a 31st and placeholder CPFs taken into account."""
+    out = new_output_dir(spark, "corrected_load", data_dir)
+    persons = run_full_load(spark, data_dir, out, CORRECTED).persons
+    return persons.select("name", "birthdate", "source_id", "info.source_ids", "info.vatid_cpfs")
+
+
 def export_persons_by_source(
     spark: SparkSession, persons: DataFrame, sources: DataFrame, out_dir: str, collation: str | None = None
 ) -> DataFrame:

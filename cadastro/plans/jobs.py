@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from cadastro.functions import lists
 from cadastro.functions.cpf import valid_cpf
 from cadastro.functions.dates import birth_date, birth_date_parts
-from cadastro.functions.records import decode_latin1
+from cadastro.functions.records import decode_latin1, field_bodies
 from cadastro.operators import catalog, clusters, identity, recovery, reports, staging
 from cadastro.operators.joins import broadcast_if_small
-from cadastro.plans.load import AS_OF_YEAR, CandidateLoad
+from cadastro.plans.load import AS_OF_YEAR, CandidateLoad, LoadSettings
 from cadastro.session import new_output_dir
 from cadastro.sinks import files
 from cadastro.sources import tables
@@ -119,9 +119,9 @@ def transcode_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per file and width (number of fields)."""
-    scanned = staging.delimited_scan(tables.read_lines(spark, data_dir))
+    lines = tables.read_lines(spark, data_dir)
     return (
-        scanned.select("data_item", F.size("fields").cast("int").alias("width"))
+        lines.select("data_item", F.size(field_bodies(staging.decoded_text(lines))).cast("int").alias("width"))
         .groupBy("data_item", "width")
         .agg(F.count(F.lit(1)).alias("records"))
     )
@@ -134,8 +134,8 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_records(spark: SparkSession, data_dir: str, source_ids: Iterable[int] | None = None) -> DataFrame:
     """Records of catalogued files, or of some sources only, tagged with their source id."""
-    load = CandidateLoad(spark, data_dir)
-    return staging.stage_records(load.lines(), load.file_sources(), source_ids)
+    settings = LoadSettings(source_ids=None if source_ids is None else tuple(source_ids))
+    return CandidateLoad(spark, data_dir, settings).staged()
 
 
 def validate_cpfs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.operators import catalog, identity, staging
+from cadastro.operators.joins import broadcast_if_small
 from cadastro.sources import tables
 
 # Birth years must be before this year.  Fixed so that loads of the same
@@ -28,17 +30,30 @@ AS_OF_YEAR = 2017
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """Parameters of a candidate load."""
+    """Parameters of a candidate load.
+
+    ``positions`` gives the 1-based position of each field, and
+    ``positions_by_year`` those that differ in an election year's files.
+    ``source_ids`` limits the load to some sources.
+    """
 
     glob: str = catalog.CANDIDATE_GLOB
     repo_url: str = catalog.DEFAULT_REPO_URL
     authority_name: str = catalog.DEFAULT_AUTHORITY_NAME
     authority_url: str = catalog.DEFAULT_AUTHORITY_URL
     as_of_year: int = AS_OF_YEAR
+    positions: Mapping[str, int] = field(default_factory=lambda: dict(staging.CANDIDATE_LAYOUT))
+    positions_by_year: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    source_ids: tuple[int, ...] | None = None
+    allow_day_31: bool = False
+    reject_repeated_cpfs: bool = False
 
 
 DEFAULTS = LoadSettings()
 
+# What validation reads of a record; other fields stay unparsed in loads that need only persons.
+CHECKED_FIELDS = ("name", "cpf_raw", "birth_raw")
+
 
 class CandidateLoad:
     """Lazy steps of one load over a data folder holding the input tables."""
@@ -77,17 +92,30 @@ class CandidateLoad:
     def lines(self) -> DataFrame:
         return tables.read_lines(self.spark, self.data_dir)
 
-    def staged(self) -> DataFrame:
-        return staging.stage_records(self.lines(), self.file_sources())
+    def staged(self, fields: Sequence[str] = tuple(staging.STAGED_FIELDS)) -> DataFrame:
+        """Records of catalogued files with the named fields only."""
+        s = self.settings
+        own = {(year, name): at for year, places in s.positions_by_year.items() for name, at in places.items() if name in fields}
+        layout = [(name, s.positions[name]) for name in fields] + [(f"_{name}_{year}", at) for (year, name), at in own.items()]
+        records = staging.stage_records(self.lines(), self.file_sources(), s.source_ids, layout)
+        if not own:
+            return records
+        records = records.join(broadcast_if_small(self.source_years()), "source_id")
+        for year, name in own:
+            records = records.withColumn(name, F.when(F.col("year") == year, F.col(f"_{name}_{year}")).otherwise(F.col(name)))
+        return records.select("line_id", "source_id", *fields)
+
+    def _rules(self) -> tuple[int, bool, bool]:
+        return self.settings.as_of_year, self.settings.allow_day_31, self.settings.reject_repeated_cpfs
 
     def cleaned(self) -> DataFrame:
-        return staging.clean_records(self.staged(), self.settings.as_of_year)
+        return staging.clean_records(self.staged(), *self._rules())
 
     def valid(self) -> DataFrame:
-        return staging.valid_records(self.staged(), self.settings.as_of_year)
+        return staging.valid_records(self.staged(CHECKED_FIELDS), *self._rules())
 
     def rejected(self) -> DataFrame:
-        return staging.rejected_records(self.staged(), self.settings.as_of_year)
+        return staging.rejected_records(self.staged(CHECKED_FIELDS), *self._rules())
 
     def persons(self) -> DataFrame:
         return identity.resolve_persons(self.valid())

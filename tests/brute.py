@@ -41,7 +41,7 @@ def cpf(raw):
     return d
 
 
-def parts(raw):
+def parts(raw, last_day=30):
     """Reads a date from left to right, character by character."""
     if raw is None:
         return None
@@ -62,11 +62,11 @@ def parts(raw):
         return None
     day, year = int(day), int(year) + (1900 if len(year) == 2 else 0)
     month = int(month) if month.isdigit() else MONTHS.get(month[:3].upper(), 0)
-    return [day, month, year] if 1 <= day <= 30 and 1 <= month <= 12 and year < AS_OF else []
+    return [day, month, year] if 1 <= day <= last_day and 1 <= month <= 12 and year < AS_OF else []
 
 
-def date(raw):
-    p = parts(raw)
+def date(raw, last_day=30):
+    p = parts(raw, last_day)
     if not p or p[2] < 100:
         return None
     try:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from cadastro.plans import jobs
+from cadastro.plans import full_load, jobs
 from cadastro.session import latest_output_dir, new_output_dir
 from tests import brute
 
@@ -88,3 +88,27 @@ def test_later_results_stand_beside_earlier_ones(spark, small):
     assert latest_output_dir(spark, "summaries", small) > stored
     assert new_output_dir(spark, "summaries", small) > latest_output_dir(spark, "summaries", small)
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_corrected_load(spark, small):
+    load = brute.Load(small)
+    persons = defaultdict(lambda: (set(), set()))
+    for row in pq.read_table(f"{small}/cand_lines.parquet").to_pylist():
+        source = load.sources.get(row["data_item"])
+        if not source:
+            continue
+        fields = brute.fields(row["raw"])
+        born = brute.date(brute.at(fields, 26 if source["year"] == "1994" else 27), last_day=31)
+        cpf = brute.cpf(brute.at(fields, 14))
+        if born and cpf and len(set(cpf)) > 1:
+            sources, cpfs = persons[brute.trim(brute.at(fields, 11)), born]
+            sources.add(source["id"])
+            cpfs.add(cpf)
+    expected = [(*key, max(sources), sorted(sources), sorted(cpfs)) for key, (sources, cpfs) in persons.items()]
+    assert sorted(tuple(r) for r in full_load.corrected_candidate_load(spark, small).collect()) == sorted(expected)
+
+
+def test_only_named_sources_are_staged(spark, small):
+    every = jobs.stage_records(spark, small)
+    some = {r.source_id for r in every.select("source_id").distinct().limit(2).collect()}
+    assert {r.source_id for r in jobs.stage_records(spark, small, some).collect()} == some
