@@ -7,8 +7,6 @@ one that looks random and stays with a few owners is treated as live.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +53,11 @@ def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Colum
 
 def candidates(text: Column) -> Column:
     """All candidates of a text as an array of spans with ``start``, ``kind``, ``end`` and secret ``value``."""
-    mixed = lambda s: s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]") & s["value"].rlike("[0-9].*[0-9]")
+
+    def mixed(span: Column) -> Column:
+        value = span["value"]
+        return value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9].*[0-9]")
+
     found = [
         F.filter(_spans(text, ASSIGNED, "assign", 2), lambda s: F.length(s["value"]) >= LEAST_ASSIGNED),
         _spans(text, ACCESS_KEY, "access"),
