@@ -11,12 +11,31 @@ generated code and never round-trips through Python.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Character set of the raw files.
 RAW_CHARSET = "ISO-8859-1"
 
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a file writes its records: one ASCII character each for separator and quote, and its charset."""
+
+    separator: str = ";"
+    quote: str = '"'
+    charset: str = RAW_CHARSET
+
+    def pattern(self, template: str) -> str:
+        """A pattern written for ``;`` and ``"`` with this dialect's characters in their place."""
+        codes = {";": f"\\x{ord(self.separator):02x}", '"': f"\\x{ord(self.quote):02x}"}
+        return "".join(codes.get(c, c) for c in template)
+
+
+CANDIDATE_DIALECT = Dialect()
+
 # One field, anchored to the end of the previous one (\G).  Leading spaces are
 # skipped outside the capture.  A field that starts with a quote is a quoted
 # part (""-doubled quotes, backslash escapes, literal ';' and line breaks)
@@ -57,22 +76,48 @@ def strip_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
+# One line of a file, read from the start of a record, that its line feed does
+# not end: the last field is an open quoted part, or unquoted text whose last
+# backslash escapes the line feed.
+_WHOLE_QUOTED = r'"[^"\\]*+(?:(?:""|\\[\s\S])[^"\\]*+)*+'
+_WHOLE_UNQUOTED = r'[^;\\]*+(?:\\[\s\S][^;\\]*+)*+'
+_WHOLE_FIELD = r' *+(?:' + _WHOLE_QUOTED + r'"(?:[^;]' + _WHOLE_UNQUOTED + r')?+|(?!")' + _WHOLE_UNQUOTED + r')'
+_OPEN_QUOTE = r'\A(?:' + _WHOLE_FIELD + r';)*+ *+' + _WHOLE_QUOTED + r'\\?\z'
+_OPEN_ESCAPE = r'\A(?:' + _WHOLE_FIELD + r';)*+' + _WHOLE_FIELD + r'\\\z'
+
+# Where a line of a file starts: at a record's start, inside a quoted part, or inside unquoted text.
+AT_RECORD, IN_QUOTES, IN_TEXT = 0, 1, 2
+
+
+def line_end_state(line: Column, start: int, dialect: Dialect = CANDIDATE_DIALECT) -> Column:
+    """Where the next line starts, given where this one (decoded, without its line feed) does."""
+    # Text that leads to the state, put before the line, makes it read as from a record's start.
+    lead = {AT_RECORD: "", IN_QUOTES: dialect.quote, IN_TEXT: "x"}[start]
+    text = F.concat(F.lit(lead), line) if lead else line
+    return (
+        F.when(text.rlike(dialect.pattern(_OPEN_QUOTE)), IN_QUOTES)
+        .when(text.rlike(dialect.pattern(_OPEN_ESCAPE)), IN_TEXT)
+        .otherwise(AT_RECORD)
+    )
+
+
 def _escape_line_end(text: Column) -> Column:
     return F.when(text.rlike(_LONE_TRAILING_BACKSLASH), F.concat(text, F.lit("\n"))).otherwise(text)
 
 
-def unescape_field(body: Column) -> Column:
+def unescape_field(body: Column, dialect: Dialect = CANDIDATE_DIALECT) -> Column:
     """Value of one field body as cut by :func:`split_fields`.
 
     Inside the quoted part ``""`` becomes ``"`` and ``\\x`` becomes ``x``;
     the character right after the closing quote is kept as it is, and in the
     rest only the backslash escape applies.
     """
-    inner = _escape_line_end(F.regexp_extract(body, _QUOTED_BODY, 1))
-    after_quote = F.regexp_extract(body, _QUOTED_BODY, 2)
-    rest = _escape_line_end(F.regexp_extract(body, _QUOTED_BODY, 3))
+    quote, quoted_body = dialect.quote, dialect.pattern(_QUOTED_BODY)
+    inner = _escape_line_end(F.regexp_extract(body, quoted_body, 1))
+    after_quote = F.regexp_extract(body, quoted_body, 2)
+    rest = _escape_line_end(F.regexp_extract(body, quoted_body, 3))
     quoted = F.concat(
-        F.regexp_replace(inner, r'"(")|\\([\s\S])', "$1$2"),
+        F.regexp_replace(inner, dialect.pattern(r'"(")|\\([\s\S])'), "$1$2"),
         after_quote,
         F.regexp_replace(rest, r"\\([\s\S])", "$1"),
     )
@@ -82,40 +127,42 @@ def unescape_field(body: Column) -> Column:
     # running a regular expression.
     no_backslash = F.locate("\\", body) == 0
     simply_quoted = (
-        body.startswith('"')
+        body.startswith(quote)
         & (F.length(body) >= 2)
-        & (F.locate('"', body, 2) == F.length(body))
+        & (F.locate(quote, body, 2) == F.length(body))
         & no_backslash
     )
     return (
         F.when(simply_quoted, F.substring(body, F.lit(2), F.length(body) - 2))
-        .when(~body.startswith('"') & no_backslash, body)
-        .when(body.startswith('"'), quoted)
+        .when(~body.startswith(quote) & no_backslash, body)
+        .when(body.startswith(quote), quoted)
         .otherwise(plain)
     )
 
 
-def field_bodies(text: Column) -> Column:
+def field_bodies(text: Column, dialect: Dialect = CANDIDATE_DIALECT) -> Column:
     """Raw (still quoted and escaped) bodies of every field of a record.
 
     ``text`` is one decoded record without its line end.  A blank record
     gives an empty list.
     """
-    tokens = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(_FIELD_TOKEN), 1)
+    tokens = F.regexp_extract_all(
+        F.concat(text, F.lit(dialect.separator)), F.lit(dialect.pattern(_FIELD_TOKEN)), 1
+    )
     return F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(tokens)
 
 
-def split_fields(text: Column) -> Column:
+def split_fields(text: Column, dialect: Dialect = CANDIDATE_DIALECT) -> Column:
     """Every field of a decoded record, unquoted and unescaped.
 
     Empty fields are ``''``, never NULL; a blank record gives ``[]``.
     """
-    return F.transform(field_bodies(text), unescape_field)
+    return F.transform(field_bodies(text, dialect), lambda body: unescape_field(body, dialect))
 
 
-def record_fields(raw: Column) -> Column:
-    """Fields of one raw ISO-8859-1 record (bytes without the line feed)."""
-    return split_fields(strip_line_end(decode_latin1(raw)))
+def record_fields(raw: Column, dialect: Dialect = CANDIDATE_DIALECT) -> Column:
+    """Fields of one raw record (bytes without the line feed)."""
+    return split_fields(strip_line_end(F.decode(raw, dialect.charset)), dialect)
 
 
 def field_at(fields: Column, position: int) -> Column:

@@ -20,6 +20,8 @@ from cadastro.functions.cpf import cpf_digits, cpf_from_digits, valid_cpf
 from cadastro.functions.dates import birth_date_parts, date_from_parts, date_tokens, parts_from_tokens
 from cadastro.functions.names import trim_spaces
 from cadastro.functions.records import (
+    CANDIDATE_DIALECT,
+    Dialect,
     decode_latin1,
     field_at,
     field_bodies,
@@ -71,16 +73,18 @@ def select_positions(records: DataFrame, layout: Sequence[tuple[str, int]], fiel
     return records.select(*keep, *[field_at(F.col(fields_col), p).alias(n) for n, p in layout])
 
 
-def pick_fields(lines: DataFrame, layout: Sequence[tuple[str, int]] = CANDIDATE_LAYOUT) -> DataFrame:
+def pick_fields(
+    lines: DataFrame, layout: Sequence[tuple[str, int]] = CANDIDATE_LAYOUT, dialect: Dialect = CANDIDATE_DIALECT
+) -> DataFrame:
     """Parse raw records and keep only the picked fields.
 
     Equivalent to ``select_positions(delimited_scan(lines))`` but unquotes
     only the picked fields instead of every field of the record.
     """
     keep = [c for c in lines.columns if c != "raw"]
-    text = with_bound_columns(lines, {"_text": decode_latin1(F.col("raw"))}, keep)
-    bodies = with_bound_columns(text, {"_bodies": field_bodies(strip_line_end(F.col("_text")))}, keep)
-    picked = {n: unescape_field(field_at(F.col("_bodies"), p)) for n, p in layout}
+    text = with_bound_columns(lines, {"_text": F.decode(F.col("raw"), dialect.charset)}, keep)
+    bodies = with_bound_columns(text, {"_bodies": field_bodies(strip_line_end(F.col("_text")), dialect)}, keep)
+    picked = {n: unescape_field(field_at(F.col("_bodies"), p), dialect) for n, p in layout}
     return with_bound_columns(bodies, picked, keep)
 
 
@@ -89,6 +93,7 @@ def stage_records(
     sources: DataFrame,
     source_ids: Iterable[int] | None = None,
     layout: Sequence[tuple[str, int]] = CANDIDATE_LAYOUT,
+    dialect: Dialect = CANDIDATE_DIALECT,
 ) -> DataFrame:
     """Tag every record of a catalogued file with its source id and its
     picked fields.
@@ -103,7 +108,7 @@ def stage_records(
     if source_ids is not None:
         files = files.where(F.col("source_id").isin(list(source_ids)))
     tagged = lines.join(broadcast_if_small(files), "data_item")
-    picked = pick_fields(tagged.select("line_id", "source_id", "raw"), layout)
+    picked = pick_fields(tagged.select("line_id", "source_id", "raw"), layout, dialect)
     return picked.select("line_id", F.col("source_id").cast("bigint").alias("source_id"), *[n for n, _ in layout])
 
 

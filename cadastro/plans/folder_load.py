@@ -18,9 +18,7 @@ from cadastro.sinks import files
 from cadastro.sources.files import list_files, read_record_files
 
 
-def load_folder(
-    spark: SparkSession, folder: str, out_dir: str, settings: LoadSettings = DEFAULTS, line_end: bytes = b"\n"
-) -> DataFrame:
+def load_folder(spark: SparkSession, folder: str, out_dir: str, settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Load every candidate file of ``folder`` and store the source and
     person tables (and both summaries) under ``out_dir``; returns the stored
     person table."""
@@ -32,17 +30,17 @@ def load_folder(
     sources = sources.checkpoint(eager=True)
     # Only files the catalog knows are opened.
     wanted = numbered.join(parsed.select("id"), "id").select("path")
-    records = read_record_files(spark, wanted, line_end)
-    valid = staging.valid_records(staging.stage_records(records, sources), settings.as_of_year)
+    records = read_record_files(spark, wanted, settings.dialect)
+    valid = staging.valid_records(staging.stage_records(records, sources, dialect=settings.dialect), settings.as_of_year)
     persons = identity.stored_person_table(identity.resolve_persons(valid))
     return store_load(sources, persons, out_dir)[1]
 
 
-def transcode_folder(spark: SparkSession, folder: str, out_dir: str, glob: str = "*", line_end: bytes = b"\n") -> DataFrame:
+def transcode_folder(spark: SparkSession, folder: str, out_dir: str, glob: str = "*") -> DataFrame:
     """Re-encode the ISO-8859-1 files of ``folder`` as UTF-8 text, one
     output file per input file with its records in order; returns the
     decoded records."""
-    records = read_record_files(spark, list_files(spark, folder, glob), line_end)
+    records = read_record_files(spark, list_files(spark, folder, glob))
     texts = transcode_lines(records)
     files.write_text_per_key(texts, out_dir, "data_item", "text", ["line_id"])
     return texts

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastro.functions.records import CANDIDATE_DIALECT, Dialect
 from cadastro.operators import catalog, identity, staging
 from cadastro.operators.joins import broadcast_if_small
 from cadastro.sources import tables
@@ -47,6 +48,7 @@ class LoadSettings:
     source_ids: tuple[int, ...] | None = None
     allow_day_31: bool = False
     reject_repeated_cpfs: bool = False
+    dialect: Dialect = CANDIDATE_DIALECT
 
 
 DEFAULTS = LoadSettings()
@@ -97,7 +99,7 @@ class CandidateLoad:
         s = self.settings
         own = {(year, name): at for year, places in s.positions_by_year.items() for name, at in places.items() if name in fields}
         layout = [(name, s.positions[name]) for name in fields] + [(f"_{name}_{year}", at) for (year, name), at in own.items()]
-        records = staging.stage_records(self.lines(), self.file_sources(), s.source_ids, layout)
+        records = staging.stage_records(self.lines(), self.file_sources(), s.source_ids, layout, s.dialect)
         if not own:
             return records
         records = records.join(broadcast_if_small(self.source_years()), "source_id")

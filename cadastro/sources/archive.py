@@ -27,8 +27,8 @@ from cadastro.functions.records import record_fields
 # optional quoted part (""-doubled quotes, backslash escapes, literal ';' and
 # line breaks) whose closing quote may be followed by one literal character,
 # then an unquoted rest that stops at ';' or at the line end.
-_QUOTED_CRLF = rb'(?:"(?:[^"\\]++|""|\\.)*+(?:"(?:[^;\r]|\r(?!\n))?|\Z))?'
-_QUOTED_LF = rb'(?:"(?:[^"\\]++|""|\\.)*+(?:"[^;\n]?|\Z))?'
+_QUOTED_CRLF = rb'(?:"(?:[^"\\]++|""|\\(?:.|\Z))*+(?:"(?:[^;\r]|\r(?!\n))?|\Z))?'
+_QUOTED_LF = rb'(?:"(?:[^"\\]++|""|\\(?:.|\Z))*+(?:"[^;\n]?|\Z))?'
 _RECORD_CRLF = re.compile(
     rb"( *+" + _QUOTED_CRLF + rb"(?:[^;\\\r]++|\r(?!\n)|\\.)*+(?:; *+" + _QUOTED_CRLF
     + rb"(?:[^;\\\r]++|\r(?!\n)|\\.)*+)*+)(\r\n|\Z)",
