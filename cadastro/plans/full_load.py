@@ -13,11 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastro.operators import identity, reports
+from cadastro.functions.records import CANDIDATE_DIALECT, Dialect
+from cadastro.operators import identity, reports, staging
+from cadastro.operators.catalog import register_sources
+from cadastro.operators.ids import with_consecutive_ids
 from cadastro.operators.joins import broadcast_if_small
 from cadastro.plans.load import DEFAULTS, CandidateLoad, LoadSettings
 from cadastro.session import new_output_dir
 from cadastro.sinks import files
+from cadastro.sources.files import list_files, read_record_files
 
 # Header of each per-source person export.
 PERSON_EXPORT_HEADER = "name,birthdate,vatID_cpf"
@@ -114,3 +118,65 @@ def person_export_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files, then export the persons as one CSV per source file."""
     stored = run_full_load(spark, data_dir)
     return export_persons_by_source(spark, stored.persons, stored.sources, f"{stored.folder}/persons_csv")
+
+
+def write_person_files(persons: DataFrame, sources: DataFrame, folder: str) -> DataFrame:
+    """One CSV per file source, ``persons-src<id>.csv``, with a header and the
+    persons whose winning source it is, by name, then birth date.  Returns the
+    written records: ``file_name, record_no, record``.
+
+    The rows are ordered and numbered by many tasks; one task writes each file."""
+    file_sources = sources.where(F.col("info.data_item").isNotNull()).select(F.col("id").alias("source_id")).distinct()
+    rows = persons.join(broadcast_if_small(file_sources), "source_id", "left_semi").select(
+        "source_id", "name", "birthdate", "vatid_cpf"
+    )
+    numbered = with_consecutive_ids(rows, ["source_id", "name", "birthdate"], "_n")
+    firsts = numbered.groupBy("source_id").agg(F.min("_n").alias("_first"))
+    body = numbered.join(broadcast_if_small(firsts), "source_id").select(
+        "source_id",
+        (F.col("_n") - F.col("_first") + 1).alias("record_no"),
+        files.csv_record(F.col("name"), F.col("birthdate"), F.col("vatid_cpf")).alias("record"),
+    )
+    headers = file_sources.select("source_id", F.lit(0).cast("bigint"), F.lit(PERSON_EXPORT_HEADER))
+    name = F.concat(F.lit("persons-src"), F.col("source_id").cast("string"), F.lit(".csv")).alias("file_name")
+    records = headers.union(body).toDF("source_id", "record_no", "record").select(name, "record_no", "record")
+    files.write_named_texts(records, folder)
+    return records
+
+
+def person_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files, then write the persons as CSV files with fixed names."""
+    stored = run_full_load(spark, data_dir)
+    return write_person_files(stored.persons, stored.sources, f"{stored.folder}/person_files")
+
+
+@dataclass(frozen=True)
+class PersonList:
+    """Another authority's file of persons: where it lies, how it is written and how the catalog names it."""
+
+    folder: str
+    label: str
+    country: str
+    authority: str
+    name: str
+    url: str | None = None
+    dialect: Dialect = CANDIDATE_DIALECT
+    positions: tuple[tuple[str, int], ...] = (("name", 1), ("birth_raw", 2), ("cpf_raw", 3))
+
+
+def load_with_person_list(
+    spark: SparkSession, data_dir: str, listed: PersonList, out_dir: str, settings: LoadSettings = DEFAULTS
+) -> DataFrame:
+    """Load the candidate files and another authority's persons into one person
+    table.  The list becomes the catalog's last source and keeps the same
+    validity rules.  Returns the stored persons."""
+    load = CandidateLoad(spark, data_dir, settings)
+    entry = [(listed.label, listed.country, listed.authority, listed.name, listed.url)]
+    extra = spark.createDataFrame(entry, "label STRING, country STRING, authority STRING, name STRING, url STRING")
+    sources = register_sources(load.sources(), extra).checkpoint(eager=True)
+    source_id = sources.where(F.col("label") == listed.label).first()["id"]
+    records = read_record_files(spark, list_files(spark, listed.folder, "[!_.]*"), listed.dialect)
+    staged = staging.pick_fields(records.select("line_id", "raw"), listed.positions, listed.dialect)
+    valid = load.valid_of(staged.withColumn("source_id", F.lit(source_id).cast("bigint")))
+    persons = identity.resolve_persons(load.valid().unionByName(valid))
+    return store_load(sources, identity.stored_person_table(persons), out_dir)[1]

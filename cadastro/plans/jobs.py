@@ -17,7 +17,7 @@ from cadastro.functions import lists
 from cadastro.functions.cpf import valid_cpf
 from cadastro.functions.dates import birth_date, birth_date_parts
 from cadastro.functions.records import decode_latin1, field_bodies
-from cadastro.operators import catalog, clusters, identity, recovery, reports, staging
+from cadastro.operators import catalog, clusters, identity, recovery, reports, staging, variants
 from cadastro.operators.joins import broadcast_if_small
 from cadastro.plans.load import AS_OF_YEAR, CandidateLoad, LoadSettings
 from cadastro.session import new_output_dir
@@ -443,3 +443,9 @@ def detect_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each election year's files hold the CPF and the birth date."""
     load = CandidateLoad(spark, data_dir)
     return recovery.detect_layouts(staging.delimited_scan(load.lines()), load.file_sources(), AS_OF_YEAR)
+
+
+def merge_person_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved persons with the spellings of one individual merged; stored as a person table."""
+    merged = variants.merge_person_variants(CandidateLoad(spark, data_dir).persons())
+    return files.write_parquet(merged, new_output_dir(spark, "individuals", data_dir))

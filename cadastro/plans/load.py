@@ -99,7 +99,12 @@ class CandidateLoad:
         s = self.settings
         own = {(year, name): at for year, places in s.positions_by_year.items() for name, at in places.items() if name in fields}
         layout = [(name, s.positions[name]) for name in fields] + [(f"_{name}_{year}", at) for (year, name), at in own.items()]
-        records = staging.stage_records(self.lines(), self.file_sources(), s.source_ids, layout, s.dialect)
+        lines, sources = self.lines(), self.file_sources()
+        if s.source_ids is not None:
+            # A filter on the file names reaches the scan, so other files' records are not read.
+            chosen = sources.where(F.col("id").isin(list(s.source_ids))).select("info.data_item").collect()
+            lines = lines.where(F.col("data_item").isin([r.data_item for r in chosen]))
+        records = staging.stage_records(lines, sources, s.source_ids, layout, s.dialect)
         if not own:
             return records
         records = records.join(broadcast_if_small(self.source_years()), "source_id")
@@ -113,8 +118,12 @@ class CandidateLoad:
     def cleaned(self) -> DataFrame:
         return staging.clean_records(self.staged(), *self._rules())
 
+    def valid_of(self, staged: DataFrame) -> DataFrame:
+        """Staged records of any origin that keep this load's rules."""
+        return staging.valid_records(staged, *self._rules())
+
     def valid(self) -> DataFrame:
-        return staging.valid_records(self.staged(CHECKED_FIELDS), *self._rules())
+        return self.valid_of(self.staged(CHECKED_FIELDS))
 
     def rejected(self) -> DataFrame:
         return staging.rejected_records(self.staged(CHECKED_FIELDS), *self._rules())

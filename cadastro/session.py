@@ -51,26 +51,34 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{output_root(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def _versions(spark: SparkSession, folder: str, prefix: str = "v") -> list[int]:
     if not path_exists(spark, folder):
         return []
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
-    names = [status.getPath().getName() for status in files]
-    return sorted(int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdigit())
+    numbers = [status.getPath().getName().removeprefix(prefix) for status in files]
+    return sorted(int(number) for number in numbers if number.isdigit())
+
+
+def new_version(spark: SparkSession, folder: str, prefix: str) -> int:
+    """The number after the highest among the subfolders named ``<prefix><number>``."""
+    return max(_versions(spark, folder, prefix), default=0) + 1
 
 
 def new_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The next version of a job's results; earlier versions are left as they are."""
     folder = job_dir(spark, job, data_dir)
-    return f"{folder}/v{max(_versions(spark, folder), default=0) + 1:06d}"
+    return f"{folder}/v{new_version(spark, folder, 'v'):06d}"
 
 
-def latest_output_dir(spark: SparkSession, job: str, data_dir: str) -> str | None:
-    """The last version of a job's results, where later steps find them."""
+def latest_output_dir(spark: SparkSession, job: str, data_dir: str, holding: str = "") -> str | None:
+    """The last version of a job's results, where later steps find them;
+    ``holding`` names a file that a finished version has."""
     folder = job_dir(spark, job, data_dir)
-    versions = _versions(spark, folder)
-    return f"{folder}/v{versions[-1]:06d}" if versions else None
+    for version in reversed(_versions(spark, folder)):
+        if path_exists(spark, f"{folder}/v{version:06d}/{holding}".rstrip("/")):
+            return f"{folder}/v{version:06d}"
+    return None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -88,3 +88,31 @@ def write_text_per_key(df: DataFrame, path: str, key: str, text_col: str, order_
         .partitionBy(key)
         .text(path)
     )
+
+
+def csv_record(*values: Column) -> Column:
+    """One CSV record: a text is quoted only when it is empty or holds a comma, a quote or a line break; NULL is nothing."""
+
+    def field(value: Column) -> Column:
+        text = value.cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when((text == "") | text.rlike('[,"\r\n]'), quoted).otherwise(text), F.lit(""))
+
+    return F.concat_ws(",", *[field(v) for v in values])
+
+
+def write_named_texts(records: DataFrame, folder: str) -> None:
+    """UTF-8 files directly in ``folder``: ``records`` has ``file_name`` (plain
+    characters), ``record_no`` and ``record``.
+
+    Each file is written by one task below ``<folder>-parts`` and then given its name."""
+    parts = f"{folder}-parts"
+    write_text_per_key(records, parts, "file_name", "record", ["record_no"])
+    spark = records.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(parts).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(folder))
+    for named in fs.globStatus(path(f"{parts}/file_name=*/part-*")):
+        name = named.getPath().getParent().getName().split("=", 1)[1]
+        if not fs.rename(named.getPath(), path(f"{folder}/{name}")):
+            raise OSError(f"cannot name {folder}/{name}")

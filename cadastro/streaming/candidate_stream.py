@@ -63,10 +63,26 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
 # Persons -------------------------------------------------------------------
 
 
+def _remove_own(spark: SparkSession, folders: list[str]) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for folder in folders:
+        target = path(folder)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def start_person_stream(
-    lines: DataFrame, file_sources: DataFrame, out_dir: str, as_of_year: int = AS_OF_YEAR, available_now: bool = True
+    lines: DataFrame,
+    file_sources: DataFrame,
+    out_dir: str,
+    as_of_year: int = AS_OF_YEAR,
+    available_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Keep the person table current while records arrive."""
+    """Keep the person table current while records arrive.
+
+    After every ``compact_every`` batches the changes give way to a snapshot.
+    Changes that this run stored are then removed; those of earlier runs stay
+    on storage, where reads skip them."""
     _prefer_rocksdb(lines.sparkSession)
     valid = staging.valid_records(staging.stage_records(lines, file_sources), as_of_year)
     persons = valid.groupBy("name", "birthdate").agg(
@@ -75,14 +91,28 @@ def start_person_stream(
         F.collect_set("cpf").alias("vatid_cpfs"),
     )
 
+    own_batches: list[int] = []
+
     def store_changes(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        own_batches.append(batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_person_changes(changed.sparkSession, out_dir)
+            _remove_own(changed.sparkSession, [f"{out_dir}/changes/batch_id={b}" for b in own_batches])
+            own_batches.clear()
 
     writer = persons.writeStream.outputMode("update").foreachBatch(store_changes)
     return _start(writer, f"{out_dir}/checkpoint", available_now)
 
 
 _PERSON_COLUMNS = ["name", "birthdate", "source_id", "source_ids", "vatid_cpfs"]
+_CHANGE_SCHEMA = (
+    "name STRING, birthdate DATE, source_id BIGINT, source_ids ARRAY<BIGINT>, vatid_cpfs ARRAY<STRING>, batch_id BIGINT"
+)
+
+
+def _changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(_CHANGE_SCHEMA).parquet(f"{out_dir}/changes")
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
@@ -102,7 +132,7 @@ def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
 
 
 def _versions(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes")
+    changes = _changes(spark, out_dir)
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= upto)
     snapshot = _latest_snapshot(spark, out_dir)
@@ -131,19 +161,28 @@ def current_persons(spark: SparkSession, out_dir: str, upto: int | None = None)
 
 
 def compact_person_changes(spark: SparkSession, out_dir: str) -> int | None:
-    """Store the person table as of the newest committed batch as a
-    snapshot, so later reads skip the older changes.  Change folders are
-    kept; a stream may keep running meanwhile.  Returns the batch id
-    covered, or None when no batch is stored yet."""
+    """Store the person table as of the newest stored batch as a snapshot, so
+    later reads skip the changes up to it.  A snapshot counts once it is
+    complete, so the table stays readable if this breaks off.  Returns the
+    batch id covered, or None when no batch is stored yet."""
     if not path_exists(spark, f"{out_dir}/changes"):
         return None
-    last = spark.read.parquet(f"{out_dir}/changes").agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
+    covered = _latest_snapshot(spark, out_dir)
+    last = _changes(spark, out_dir).agg(F.max("batch_id")).first()[0]
+    if last is None or (covered is not None and last <= covered):
+        return covered
     current_persons(spark, out_dir, upto=last).write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={last}")
     return last
 
 
+def last_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The persons of the newest complete snapshot, one row each."""
+    covered = _latest_snapshot(spark, out_dir)
+    if covered is None:
+        return _changes(spark, out_dir).select(*_PERSON_COLUMNS).limit(0)
+    return spark.read.parquet(f"{out_dir}/snapshots/upto={covered}").select(*_PERSON_COLUMNS)
+
+
 # Quality counts --------------------------------------------------------------
 
 _COUNTS = ["records", "valid_cpfs", "valid_birthdates", "valid_records"]

@@ -33,6 +33,15 @@ def streaming_candidate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.current_persons(spark, out)
 
 
+def compacted_persons(spark: SparkSession, lines: DataFrame, data_dir: str, out: str, compact_every: int = 2) -> DataFrame:
+    """Resolve persons from a stream of records, replacing the changes by a
+    snapshot every few batches and once at the end; the last snapshot."""
+    sources = _stored_catalog(spark, data_dir, out)
+    cs.start_person_stream(lines, sources, out, compact_every=compact_every).awaitTermination()
+    cs.compact_person_changes(spark, out)
+    return cs.last_snapshot(spark, out)
+
+
 def streaming_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts kept current over a stream of records."""
     out = job_dir(spark, "quality_stream", data_dir)
