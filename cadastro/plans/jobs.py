@@ -196,7 +196,8 @@ def legacy_consolidated_extract(spark: SparkSession, data_dir: str) -> DataFrame
         broadcast_if_small(file_list.select(F.col("id").alias("source_id"), F.col("filename").alias("data_item"))), "data_item"
     )
     picked = staging.pick_fields(numbered.select("line_id", "source_id", "raw"), staging.LEGACY_LAYOUT)
-    extract = picked.select(*[n for n, _ in staging.LEGACY_LAYOUT], "source_id")
+    # Stored once, so that the export and the returned rows don't parse the records twice.
+    extract = picked.select(*[n for n, _ in staging.LEGACY_LAYOUT], "source_id").checkpoint(eager=True)
     out = new_output_dir(spark, "legacy_extract", data_dir)
     files.write_csv(file_list.orderBy("id"), out + "/files")
     files.write_csv(extract, out + "/records")
@@ -407,7 +408,7 @@ def registry_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_name_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly name and CPF dataset, written as one CSV folder per year."""
     load = CandidateLoad(spark, data_dir)
-    published = identity.yearly_name_cpf(load.persons(), load.file_sources())
+    published = identity.yearly_name_cpf(load.persons(), load.file_sources()).checkpoint(eager=True)
     out = new_output_dir(spark, "name_cpf", data_dir)
     files.write_csv_per_key(published, out, "year", ["name", "vatID-CPF"], split_keys=True)
     return published

@@ -8,8 +8,9 @@ by broadcast.  Three streams are offered:
   person's winning source, sources and CPFs in the state store; each batch
   appends the persons it changed to a change log, and the current person
   table is the newest version of each key in that log;
-* quality counts: each batch stores its own counts and the CPFs it saw
-  first, so the profile is the sum over batches;
+* quality counts: a stateful aggregation counts the records of every CPF, and
+  each batch stores the counts it changed, so a batch costs the same however
+  many came before;
 * rejects: invalid records are appended to a quarantine table through the
   exactly-once file sink.
 
@@ -185,45 +186,40 @@ def last_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Quality counts --------------------------------------------------------------
 
-_COUNTS = ["records", "valid_cpfs", "valid_birthdates", "valid_records"]
+_COUNT_SCHEMA = "cpf STRING, records BIGINT, valid_birthdates BIGINT, batch_id BIGINT"
 
 
 def start_quality_stream(
     lines: DataFrame, file_sources: DataFrame, out_dir: str, as_of_year: int = AS_OF_YEAR, available_now: bool = True
 ) -> StreamingQuery:
     """Keep data-quality counts current while records arrive."""
-    cleaned = staging.clean_records(staging.stage_records(lines, file_sources), as_of_year).select("cpf", "birthdate")
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        has_cpf, has_date = F.col("cpf").isNotNull(), F.col("birthdate").isNotNull()
-        counts = batch.agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(has_cpf).alias("valid_cpfs"),
-            F.count_if(has_date).alias("valid_birthdates"),
-            F.count_if(has_cpf & has_date).alias("valid_records"),
-        )
-        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-        seen_cpfs = batch.where(has_cpf).select("cpf").distinct()
-        if path_exists(spark, f"{out_dir}/cpfs"):
-            earlier = spark.read.parquet(f"{out_dir}/cpfs").where(F.col("batch_id") < batch_id).select("cpf")
-            seen_cpfs = seen_cpfs.join(earlier, "cpf", "left_anti")
-        seen_cpfs.write.mode("overwrite").parquet(f"{out_dir}/cpfs/batch_id={batch_id}")
-
-    writer = cleaned.writeStream.foreachBatch(store_batch)
+    _prefer_rocksdb(lines.sparkSession)
+    cleaned = staging.clean_records(staging.stage_records(lines, file_sources), as_of_year)
+    # Records without a valid CPF form one group, summed up before the shuffle.
+    counts = cleaned.groupBy("cpf").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("birthdate").isNotNull()).alias("valid_birthdates")
+    )
+
+    def store_counts(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(store_counts)
     return _start(writer, f"{out_dir}/checkpoint", available_now)
 
 
 def current_quality(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quality counts over every committed batch."""
-    counts = spark.read.parquet(f"{out_dir}/counts").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNTS]
-    )
-    distinct_cpfs = 0
-    if path_exists(spark, f"{out_dir}/cpfs"):
-        # Each CPF is stored by the first batch that saw it, so rows are distinct.
-        distinct_cpfs = spark.read.parquet(f"{out_dir}/cpfs").count()
-    return counts.withColumn("distinct_cpfs", F.lit(distinct_cpfs).cast("bigint"))
+    stored = spark.read.schema(_COUNT_SCHEMA).parquet(f"{out_dir}/counts")
+    newest = stored.groupBy("cpf").agg(F.max_by(F.struct("records", "valid_birthdates"), "batch_id").alias("n"))
+    has_cpf = F.col("cpf").isNotNull()
+    totals = {
+        "records": F.sum("n.records"),
+        "valid_cpfs": F.sum(F.when(has_cpf, F.col("n.records"))),
+        "valid_birthdates": F.sum("n.valid_birthdates"),
+        "valid_records": F.sum(F.when(has_cpf, F.col("n.valid_birthdates"))),
+        "distinct_cpfs": F.count("cpf"),
+    }
+    return newest.agg(*[F.coalesce(total, F.lit(0)).cast("bigint").alias(name) for name, total in totals.items()])
 
 
 # Rejects ----------------------------------------------------------------------
