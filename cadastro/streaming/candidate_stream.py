@@ -30,18 +30,9 @@ from cadastro.operators import staging
 from cadastro.plans.load import AS_OF_YEAR
 from cadastro.session import path_exists
 
-# State store suited to large keyed state: kept on local disk by RocksDB and
-# checkpointed incrementally.  Used unless the session already chose one.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LINES_COLUMNS = "line_id BIGINT, data_item STRING, raw BINARY"
 
 
-def _prefer_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def read_line_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -84,7 +75,6 @@ def start_person_stream(
     After every ``compact_every`` batches the changes give way to a snapshot.
     Changes that this run stored are then removed; those of earlier runs stay
     on storage, where reads skip them."""
-    _prefer_rocksdb(lines.sparkSession)
     valid = staging.valid_records(staging.stage_records(lines, file_sources), as_of_year)
     persons = valid.groupBy("name", "birthdate").agg(
         F.max("source_id").alias("source_id"),
@@ -193,7 +183,6 @@ def start_quality_stream(
     lines: DataFrame, file_sources: DataFrame, out_dir: str, as_of_year: int = AS_OF_YEAR, available_now: bool = True
 ) -> StreamingQuery:
     """Keep data-quality counts current while records arrive."""
-    _prefer_rocksdb(lines.sparkSession)
     cleaned = staging.clean_records(staging.stage_records(lines, file_sources), as_of_year)
     # Records without a valid CPF form one group, summed up before the shuffle.
     counts = cleaned.groupBy("cpf").agg(
