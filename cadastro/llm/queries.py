@@ -16,7 +16,7 @@ from cadastro.llm import (
     secret_scan,
     simhash,
 )
-from cadastro.llm.rows import read, word_count
+from cadastro.llm.rows import read, row_key, word_count
 
 #: A document is held out of training where this remainder of its id's checksum is 0.
 FOLDS = 5
@@ -33,13 +33,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in sequences of 2,048 words; exact copies are kept apart."""
+    """Every document's place in sequences of 2,048 words; near copies are kept apart."""
     docs = read(spark, data_dir, "documents")
-    return pack_texts(docs)
+    copies = simhash.near_duplicates(docs).select("row_key", F.col("component").alias("cluster")).dropDuplicates(["row_key"])
+    rows = docs.select(
+        F.col("doc_id").alias("id"), word_count(F.col("text")).alias("size"), "source", row_key("doc_id", "text").alias("row_key")
+    )
+    return packing.pack_documents(rows.join(copies, "row_key")).withColumnRenamed("id", "doc_id")
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack documents by their number of words, with equal texts as duplicate clusters."""
+    """Pack documents in their given order by their number of words, with equal texts as duplicate clusters."""
     rows = docs.select(
         F.col("doc_id").alias("id"), word_count(F.col("text")).alias("size"), "source", F.xxhash64("text").alias("cluster")
     )
@@ -60,7 +64,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
-    return simhash.near_duplicates(read(spark, data_dir, "documents")).drop("row_key", "is_first")
+    return simhash.near_duplicates(read(spark, data_dir, "documents")).drop("row_key", "component", "is_first")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,13 +173,14 @@ def near_duplicates(
     size: int = SHINGLE_WORDS,
     radius: int = RADIUS,
 ) -> DataFrame:
-    """One row per row of ``docs``: its id, ``row_key``, ``fingerprint`` and ``component_id``.
+    """One row per row of ``docs``: its id, ``row_key``, ``fingerprint``, ``component_id`` and ``component``.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked;
     ``component_id`` is the smallest id reachable over links, the row's own
     included.  NULL and wordless texts have fingerprint zero and are linked
     like any other.  Rows without an id are linked too; a component in which
-    no row has an id has a NULL ``component_id``.  Repeated rows fall into one
+    no row has an id has a NULL ``component_id``.  ``component`` tells all
+    components apart, those without ids too, and is never NULL.  Repeated rows fall into one
     component; an empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
@@ -197,6 +198,7 @@ def near_duplicates(
         F.col("key").alias("row_key"),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("first")["id"].alias("component_id"),
+        "component",
         (F.col("key") == F.col("first")["key"]).alias("is_first"),
     )
 

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cadastro.llm import curriculum, packing, page_text, permutation_index, preferences, simhash
+from cadastro.llm import curriculum, packing, page_text, permutation_index, preferences, queries, simhash
 from cadastro.operators.components import connected_components
 from tests.llm.test_filters import ODD_TEXTS, documents, prose
 
@@ -195,6 +195,16 @@ def test_packed_parts_cover_every_document_once(spark):
         assert len(copies) == len(set(copies))
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    long = prose(1, 800).split()
+    texts = [" ".join([*long[:i], "other", *long[i + 1 :]]) for i in (5, 300, 700)] + [prose(2, 800), None]
+    docs = documents(spark, texts, sources=[f"s{i}" for i in range(5)])
+    docs.union(docs.where("doc_id = 3")).write.parquet(f"{tmp_path}/documents.parquet")
+    parts = queries.packed_documents(spark, str(tmp_path)).collect()
+    assert sorted(p.doc_id for p in parts) == [0, 1, 2, 3, 3, 4]
+    assert len({p.bin for p in parts if p.doc_id < 3}) == 3
+
+
 def test_preferences(spark):
     # Chat turns made up for this test.
     ask, answer, other = ("user", "Hi?"), ("assistant", "Yes."), ("assistant", "No.")
