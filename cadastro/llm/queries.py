@@ -33,13 +33,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in sequences of 2,048 words; near copies are kept apart."""
+    """Every document's place in sequences of 2,048 words; near copies are kept apart.
+
+    Documents are dealt by a hash first, so that each partition holds all
+    sources even where the table is stored by source.
+    """
     docs = read(spark, data_dir, "documents")
     copies = simhash.near_duplicates(docs).select("row_key", F.col("component").alias("cluster")).dropDuplicates(["row_key"])
     rows = docs.select(
         F.col("doc_id").alias("id"), word_count(F.col("text")).alias("size"), "source", row_key("doc_id", "text").alias("row_key")
     )
-    return packing.pack_documents(rows.join(copies, "row_key")).withColumnRenamed("id", "doc_id")
+    dealt = rows.join(copies, "row_key").repartition("row_key").sortWithinPartitions("row_key")
+    return packing.pack_documents(dealt).withColumnRenamed("id", "doc_id")
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:

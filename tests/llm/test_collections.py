@@ -205,6 +205,15 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     assert len({p.bin for p in parts if p.doc_id < 3}) == 3
 
 
+def test_tables_stored_by_source_fill_their_sequences(spark, tmp_path):
+    docs = documents(spark, [prose(i, 400) for i in range(40)], sources=[f"s{i // 10}" for i in range(40)])
+    for source in range(4):  # one file, and so one partition, for each source
+        docs.where(F.col("source") == f"s{source}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    parts = queries.packed_documents(spark, str(tmp_path)).collect()
+    assert len(parts) == 40
+    assert len({p.bin for p in parts}) <= 20
+
+
 def test_preferences(spark):
     # Chat turns made up for this test.
     ask, answer, other = ("user", "Hi?"), ("assistant", "Yes."), ("assistant", "No.")
