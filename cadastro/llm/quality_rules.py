@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastro.llm import ngram_model
@@ -17,9 +17,9 @@ from cadastro.session import checkpoint_dir
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
-#: Half the width of a language's band, in standard deviations of its log perplexity.
-BAND = 5.0
-#: Least standard deviation assumed, in log perplexity, so that near-uniform languages keep their documents.
+#: Half the width of a language's bands, in standard deviations.
+BAND = 4.0
+#: Least standard deviation assumed, on the logarithmic scale of the bands, so that near-uniform languages keep their documents.
 LEAST_SPREAD = 0.02
 
 _SPACES = list(b" \t\n\v\f\r")
@@ -91,10 +91,13 @@ def quality_verdicts(
 
     A document fails the base rules with fewer than ``MIN_WORDS`` words or
     when over ``MAX_REPEAT_PERCENT`` percent of its words sit in repeated
-    windows.  Of the others, each language has a lower and an upper bound of
-    log perplexity: the median less and plus ``band`` robust standard
-    deviations.  Both bounds widen for texts shorter than the language's
-    median, whose mean per byte varies more.  Documents outside are rejected.
+    windows.  Of the others, each language has two bands: one of perplexity per
+    byte and one of ``word_surprisal``, the negative log probability per word.
+    The second shows words with symbols attached, which are long but easy to
+    predict byte by byte.  A band reaches from the median less to the median
+    plus ``band`` robust standard deviations of the logarithm.  It widens for
+    texts shorter than the language's median, whose means vary more.
+    Documents outside either band are rejected.
 
     NULL text counts as empty and fails the base rules.  Documents without a
     language share one band.  Repeated rows each get the same verdict; an
@@ -104,35 +107,45 @@ def quality_verdicts(
     scored = score_texts(docs, id_column, text_column, lang_column)
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     scored = scored.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats).checkpoint(eager=True)
-    quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
+    per_word = F.col("log_perplexity") * F.col("n_bytes") / F.greatest("n_words", F.lit(1))
+    scored = scored.withColumn("log_surprisal", F.log(F.greatest(per_word, F.lit(1e-6))))
+
+    def reach(quartiles: Column) -> Column:
+        return F.greatest((quartiles[2] - quartiles[0]) / 1.349, F.lit(LEAST_SPREAD)) * (1 + 10 / F.col("n")) * band
+
+    measures = ("log_perplexity", "log_surprisal")
+    quarters = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     bands = (
         scored.where(~F.col("base_failed"))
         .groupBy("lang")
-        .agg(quartiles.alias("q"), F.percentile_approx("n_bytes", 0.5).alias("usual_bytes"), F.count(F.lit(1)).alias("n"))
+        .agg(
+            *[F.percentile_approx(m, quarters, 10_000).alias(f"{m}_quartiles") for m in measures],
+            F.percentile_approx("n_bytes", 0.5).alias("usual_bytes"),
+            F.count(F.lit(1)).alias("n"),
+        )
         .select(
             "lang",
             "usual_bytes",
-            F.col("q")[1].alias("middle"),
-            (
-                F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(LEAST_SPREAD)) * (1 + 10 / F.col("n")) * band
-            ).alias("reach"),
+            *[F.col(f"{m}_quartiles")[1].alias(f"{m}_middle") for m in measures],
+            *[reach(F.col(f"{m}_quartiles")).alias(f"{m}_reach") for m in measures],
         )
     )
     wider = F.sqrt(F.greatest(F.lit(1.0), F.col("usual_bytes") / F.greatest("n_bytes", F.lit(1))))
-    return (
-        scored.join(bands, "lang", "left")
-        .withColumn("lower_bound", F.col("middle") - F.col("reach") * wider)
-        .withColumn("upper_bound", F.col("middle") + F.col("reach") * wider)
-        .select(
-            F.col("id").alias(id_column),
-            F.col("key").alias("row_key"),
-            *_STATS,
-            "base_failed",
-            (~F.col("base_failed") & F.col("log_perplexity").between(F.col("lower_bound"), F.col("upper_bound"))).alias("kept"),
-            F.exp("log_perplexity").alias("perplexity"),
-            F.exp("lower_bound").alias("lower_perplexity"),
-            F.exp("upper_bound").alias("upper_perplexity"),
-        )
+    lower = {m: F.col(f"{m}_middle") - F.col(f"{m}_reach") * wider for m in measures}
+    upper = {m: F.col(f"{m}_middle") + F.col(f"{m}_reach") * wider for m in measures}
+    usual = [F.col(m).between(lower[m], upper[m]) for m in measures]
+    return scored.join(bands, "lang", "left").select(
+        F.col("id").alias(id_column),
+        F.col("key").alias("row_key"),
+        *_STATS,
+        "base_failed",
+        (~F.col("base_failed") & usual[0] & usual[1]).alias("kept"),
+        F.exp("log_perplexity").alias("perplexity"),
+        F.exp(lower["log_perplexity"]).alias("lower_perplexity"),
+        F.exp(upper["log_perplexity"]).alias("upper_perplexity"),
+        F.exp("log_surprisal").alias("word_surprisal"),
+        F.exp(lower["log_surprisal"]).alias("lower_word_surprisal"),
+        F.exp(upper["log_surprisal"]).alias("upper_word_surprisal"),
     )
 
 
