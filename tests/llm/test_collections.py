@@ -199,7 +199,7 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     long = prose(1, 800).split()
     texts = [" ".join([*long[:i], "other", *long[i + 1 :]]) for i in (5, 300, 700)] + [prose(2, 800), None]
     docs = documents(spark, texts, sources=[f"s{i}" for i in range(5)])
-    docs.union(docs.where("doc_id = 3")).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.union(docs.where("doc_id = 3")).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
     parts = queries.packed_documents(spark, str(tmp_path)).collect()
     assert sorted(p.doc_id for p in parts) == [0, 1, 2, 3, 3, 4]
     assert len({p.bin for p in parts if p.doc_id < 3}) == 3
