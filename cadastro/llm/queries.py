@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cadastro.llm import (
     byte_language,
     curriculum,
+    importance,
+    manifest,
     packing,
     page_text,
     permutation_index,
@@ -15,12 +17,14 @@ from cadastro.llm import (
     rule_ensemble,
     secret_scan,
     simhash,
+    toxicity,
 )
 from cadastro.llm.rows import read, row_key, word_count
 
 #: A document is held out of training where this remainder of its id's checksum is 0.
 FOLDS = 5
 GOOD_SCORE = 0.3
+TOXIC_SCORE = 0.5
 
 
 def _held_out() -> Column:
@@ -114,3 +118,36 @@ def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_pages(read(spark, data_dir, "pages"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    return importance.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from toxic examples that aren't held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, labels, _held_out())
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the dataset's hash tree, and whether its proof holds.
+
+    As a drill, half of the documents are checked without their line breaks:
+    their proofs must fail wherever the text had any.
+    """
+    docs = read(spark, data_dir, "documents").select(*manifest.LEAF_COLUMNS)
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    text = F.when(tampered, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    presented = manifest.leaf_digest("doc_id", "source", "lang", "n_chars", text)
+    proved = manifest.prove_rows(docs.withColumn("presented", presented), kept=["presented"])
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2("siblings", 256).alias("proof_sha256"),
+        manifest.folded("presented").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
