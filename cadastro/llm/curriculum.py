@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadastro.llm.rows import row_key, word_count
+from cadastro.llm.rows import free_name, row_key, word_count
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (3, 1, 2)
@@ -77,7 +77,7 @@ def schedule(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     rows = docs.select(
         F.col(id_column).alias("id"),
         key.alias("key"),
-        F.pmod(key, F.lit(PARTS)).alias("part"),
+        F.pmod(F.xxhash64(key), F.lit(PARTS)).alias("part"),
         F.col(source_column).cast("string").alias("source"),
         word_count(F.col(text_column)).alias("size"),
     )
@@ -107,13 +107,14 @@ def schedule(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
 def in_training_order(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as the mix uses them: some left out, some repeated, in order of the moment they are due."""
-    used = schedule(docs).select(F.col("row_key").alias("_used_key"), F.explode("due").alias("_due"))
-    used = used.groupBy("_used_key").agg(F.collect_list("_due").alias("_due"))
-    keyed = docs.withColumn("_row_key", row_key("doc_id", "text", "source"))
-    rows = keyed.join(used, F.col("_row_key") == F.col("_used_key")).dropDuplicates(["_row_key"])
-    rows = rows.select("*", F.explode("_due").alias("_moment"))
+    key, due = free_name(docs, "row_key"), free_name(docs, "due")
+    moment = free_name(docs, "moment")
+    used = schedule(docs).select(F.col("row_key").alias(key), F.explode("due").alias(due))
+    used = used.groupBy(key).agg(F.collect_list(due).alias(due))
+    rows = docs.withColumn(key, row_key("doc_id", "text", "source")).join(used, key).dropDuplicates([key])
+    rows = rows.select("*", F.explode(due).alias(moment))
     return (
-        rows.repartitionByRange("_moment", "_row_key")
-        .sortWithinPartitions("_moment", "_row_key")
+        rows.repartitionByRange(moment, key)
+        .sortWithinPartitions(moment, key)
         .select(*[f"`{c}`" for c in docs.columns])
     )

@@ -22,30 +22,30 @@ RUN_ROWS = 50_000
 
 
 class OpenBins:
-    """Bins by room left, under a tree whose nodes hold the sources that all bins below them share."""
+    """Bins by room left, under a tree whose nodes hold the bits that all bins below them share."""
 
     def __init__(self, capacity: int) -> None:
         self.leaves = 1 << capacity.bit_length()
-        self.everything = -1  # all bits: where there is no bin, every source conflicts
+        self.everything = -1  # all bits: where there is no bin, everything conflicts
         self.shared = [self.everything] * (2 * self.leaves)
-        self.bins: list[dict[int, list[tuple[int, int]]]] = [{} for _ in range(self.leaves)]
+        self.bins: list[dict[int, list[int]]] = [{} for _ in range(self.leaves)]
 
     def _update(self, room: int) -> None:
         node = room + self.leaves
-        masks = self.everything
-        for sources in self.bins[room]:
-            masks &= sources
-        self.shared[node] = masks
+        shared = self.everything
+        for mask in self.bins[room]:
+            shared &= mask
+        self.shared[node] = shared
         while node > 1:
             node >>= 1
             self.shared[node] = self.shared[2 * node] & self.shared[2 * node + 1]
 
-    def _next(self, room: int, source: int) -> int:
-        """Least room of at least ``room`` at which some bin lacks the source, or -1."""
+    def _next(self, room: int, mask: int) -> int:
+        """Least room of at least ``room`` whose bins don't all share a bit of the mask, or -1."""
         if room >= self.leaves:
             return -1
         node = room + self.leaves
-        while self.shared[node] & source:
+        while self.shared[node] & mask:
             while node & 1:  # a right child: nothing further right below this parent
                 node >>= 1
             if node == 0:
@@ -53,31 +53,29 @@ class OpenBins:
             node += 1
         while node < self.leaves:
             node *= 2
-            if self.shared[node] & source:
+            if self.shared[node] & mask:
                 node += 1
         return node - self.leaves
 
-    def add(self, room: int, sources: int, clusters: int, number: int) -> None:
-        self.bins[room].setdefault(sources, []).append((clusters, number))
-        self._update(room)
+    def add(self, room: int, mask: int, number: int) -> None:
+        known = self.bins[room].setdefault(mask, [])
+        known.append(number)
+        if len(known) == 1:
+            self._update(room)
 
-    def take(self, size: int, source: int, cluster: int) -> tuple[int, int, int, int] | None:
-        """Remove and return the tightest compatible bin: room, sources, clusters, number."""
-        source |= 1  # no bin has this bit, but a place without bins has all
-        room = self._next(size, source)
+    def take(self, size: int, mask: int) -> tuple[int, int, int] | None:
+        """Remove and return the tightest compatible bin: room, mask, number."""
+        mask |= 1  # no bin has this bit, but a place without bins has all
+        room = self._next(size, mask)
         while room >= 0:
-            for sources, held in self.bins[room].items():
-                if sources & source:
-                    continue
-                for i in range(len(held) - 1, -1, -1):
-                    clusters, number = held[i]
-                    if not clusters & cluster:
-                        del held[i]
-                        if not held:
-                            del self.bins[room][sources]
-                            self._update(room)
-                        return room, sources, clusters, number
-            room = self._next(room + 1, source)
+            for held, numbers in self.bins[room].items():
+                if not held & mask:
+                    number = numbers.pop()
+                    if not numbers:
+                        del self.bins[room][held]
+                        self._update(room)
+                    return room, held, number
+            room = self._next(room + 1, mask)
         return None
 
 
@@ -85,19 +83,21 @@ def pack(sizes: list[int], sources: list[int], clusters: list[int], capacity: in
     """Bin number and offset of each item.
 
     ``sources`` and ``clusters`` are bit masks whose lowest bit is free; 0
-    conflicts with nothing.
+    conflicts with nothing.  A bin carries both in one mask.
     """
     bins, count = OpenBins(capacity), 0
+    above = max((s.bit_length() for s in sources), default=0)
     placed = [(0, 0)] * len(sizes)
     for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = bins.take(sizes[i], sources[i], clusters[i])
+        mask = sources[i] | clusters[i] << above
+        found = bins.take(sizes[i], mask)
         if found is None:
-            found = (capacity, 0, 0, count)
+            found = (capacity, 0, count)
             count += 1
-        room, held_sources, held_clusters, number = found
+        room, held, number = found
         placed[i] = (number, capacity - room)
         if room > sizes[i]:
-            bins.add(room - sizes[i], held_sources | sources[i], held_clusters | clusters[i], number)
+            bins.add(room - sizes[i], held | mask, number)
     return placed
 
 

@@ -10,6 +10,7 @@ neighbour.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -48,7 +49,8 @@ FOREIGN = frozenset(
 )
 #: Elements that never have content.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in an element's class, id or role that mark it as something beside the main text.
+#: Words that mark an element as something beside the main text, where its class, id or
+#: role has a name made only of them and of words for a part of a page.
 FOREIGN_NAMES = frozenset(
     """
     ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent
@@ -57,16 +59,22 @@ FOREIGN_NAMES = frozenset(
     sponsor sponsored subscribe subscription toolbar widget
     """.split()
 )
+PAGE_PARTS = frozenset("area bar block box container content inner link links list module outer panel section top bottom wrap wrapper".split())
+#: Foreign elements that hold no readable text at all.
+UNREADABLE = frozenset("audio canvas head iframe noscript object script style svg template title video".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass
 class Block:
-    """A run of text without a block element's edge in it."""
+    """A run of text without a block element's edge in it.
+
+    ``foreign`` numbers the elements around it that are set apart from the main text.
+    """
 
     element: str
     in_article: bool
-    foreign: bool
+    foreign: tuple[int, ...] = ()
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
 
@@ -77,16 +85,23 @@ class Block:
 @dataclass
 class _Open:
     name: str
-    foreign: bool
+    foreign: tuple[int, ...]
     in_article: bool
 
 
+def _is_foreign_name(name: str, in_article: bool) -> bool:
+    words = {part.lower() for part in _NAME_PARTS.findall(name)} - PAGE_PARTS
+    return bool(words) and words <= (FOREIGN_NAMES if in_article else FOREIGN_NAMES | {"header"})
+
+
 class PageBlocks(HTMLParser):
     """Cuts a page into blocks, in page order; elements left open are closed by their parent's end."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Open("", False, False)]
+        self.open = [_Open("", (), False)]
+        self.foreign_elements = 0
+        self.forms: set[int] = set()
         self.blocks: list[Block] = []
         self.links = 0
         self._begin()
@@ -108,10 +123,15 @@ class PageBlocks(HTMLParser):
             self.open.pop()
         above = self.open[-1]
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        foreign = above.foreign or tag in FOREIGN or (tag == "header" and not above.in_article)
-        if named and not foreign and tag not in ("html", "body", "main"):
-            names = {part.lower() for part in _NAME_PARTS.findall(named)}
-            foreign = not names.isdisjoint(FOREIGN_NAMES) or ("header" in names and not above.in_article)
+        apart = tag in FOREIGN or (tag == "header" and not above.in_article)
+        if named and not apart and tag not in ("html", "body", "main"):
+            apart = any(_is_foreign_name(name, above.in_article) for name in named.split())
+        foreign = above.foreign
+        if apart:
+            self.foreign_elements += 1
+            if tag == "form":
+                self.forms.add(self.foreign_elements)
+            foreign = (*foreign, -self.foreign_elements if tag in UNREADABLE else self.foreign_elements)
         if tag == "a":
             self.links += 1
         elif tag in BLOCKS or tag in FOREIGN or foreign != above.foreign:
@@ -129,7 +149,7 @@ class PageBlocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         block = self.blocks[-1]
-        if not block.foreign:
+        if min(block.foreign, default=0) >= 0:  # readable
             block.parts.append(data)
             if self.links:
                 block.linked.append(data)
@@ -141,8 +161,8 @@ def first_label(block: Block, text: str) -> bool | None:
         return False
     words = text.split()
     linked = len(" ".join(block.linked).split())
-    if linked > MOST_LINKED * len(words) and not (block.in_article and block.element in ("p", "h1", "h2", "h3")):
-        return False
+    if linked > MOST_LINKED * len(words):
+        return None if block.in_article else False
     stops = sum(word.lower().strip(".,;:!?") in STOP_WORDS for word in words)
     if len(words) >= LONG_WORDS and stops >= LEAST_STOP_DENSITY * len(words):
         return True
@@ -152,8 +172,9 @@ def first_label(block: Block, text: str) -> bool | None:
 def spread_labels(labels: list[bool | None], blocks: list[Block]) -> list[bool]:
     """Give undecided blocks the label of the nearest decided block.
 
-    Inside an article only the article's own text counts as a neighbour, so
-    that a title isn't taken for part of the menu before it.  Between two
+    Menus, footers and other foreign elements are no neighbours, so that they
+    don't decide text outside them.  Inside an article only the article's own
+    text counts.  Between two
     equally near neighbours the later decides, as titles stand before their
     text.  Without any neighbour a block is kept.
     """
@@ -163,9 +184,9 @@ def spread_labels(labels: list[bool | None], blocks: list[Block]) -> list[bool]:
         anywhere = inside = None
         for i in order:
             found[i] = inside if blocks[i].in_article else anywhere
-            if labels[i] is not None:
+            if labels[i] is not None and not blocks[i].foreign:
                 anywhere = i
-                if blocks[i].in_article and not blocks[i].foreign:
+                if blocks[i].in_article:
                     inside = i
         return found
 
@@ -179,14 +200,27 @@ def spread_labels(labels: list[bool | None], blocks: list[Block]) -> list[bool]:
     return result
 
 
+def _wrapper(forms: set[int], blocks: list[tuple[Block, str]]) -> int | None:
+    """The outermost form around over half of the page's text: some pages are one large form."""
+    held: Counter[int] = Counter()
+    for block, text in blocks:
+        held.update(dict.fromkeys(forms.intersection(block.foreign), len(text)))
+    most = [n for n, size in held.items() if 2 * size > sum(len(text) for _, text in blocks)]
+    return min(most, default=None)
+
+
 def main_text(html: str) -> str:
     """Main text of a page: its blocks joined by an empty line; empty where there is none."""
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
-    blocks = [(b, b.text()) for b in parser.blocks]
-    blocks = [(b, text) for b, text in blocks if text or b.foreign]
-    labels = spread_labels([first_label(b, text) for b, text in blocks], [b for b, _ in blocks])
+    blocks = [(b, text) for b in parser.blocks if (text := b.text())]
+    labels = [first_label(b, text) for b, text in blocks]
+    while not any(labels) and (wrapper := _wrapper(parser.forms, blocks)):
+        for block, _ in blocks:
+            block.foreign = tuple(n for n in block.foreign if n != wrapper)
+        labels = [first_label(b, text) for b, text in blocks]
+    labels = spread_labels(labels, [b for b, _ in blocks])
     return "\n\n".join(text for (_, text), keep in zip(blocks, labels) if keep and text)
 
 

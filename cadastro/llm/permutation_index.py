@@ -6,6 +6,10 @@ Vectors that see the pivots in a similar order are near each other: a query
 ranks the others by the footrule distance between the two orders, computed from
 the postings of its own pivots, and reranks the best share by the exact
 inner product.
+
+The order of pivots tells angles, not lengths.  So each indexed vector gets one
+more coordinate that brings all to the same length, while queries get 0 there:
+the nearest by angle are then those with the largest inner product.
 """
 
 from __future__ import annotations
@@ -18,8 +22,8 @@ from pyspark.sql import functions as F
 PIVOTS = 128
 #: Nearest pivots kept per vector.
 LISTED = 64
-#: Share of the vectors that is reranked, and the least number of them.
-RERANKED = 0.12
+#: Share of the vectors that is reranked by default, and the least number of them.
+RERANKED = 0.3
 LEAST_RERANKED = 256
 #: Vectors and queries that meet in one task.
 BLOCK_ROWS = 8192
@@ -32,6 +36,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def of_equal_length(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors with one more coordinate, so that the square of each length is ``longest``."""
+    missing = np.maximum(longest - (vectors**2).sum(axis=1), 0)
+    return np.column_stack([vectors, np.sqrt(missing)])
+
+
 def pivot_orders(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.ndarray:
     """Numbers of each vector's nearest pivots, nearest first."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :listed]
@@ -58,16 +68,24 @@ def rank_by_footrule(order: np.ndarray, posted: np.ndarray) -> np.ndarray:
 
 
 def search_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, count: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    pivots: np.ndarray,
+    longest: float,
+    count: int,
+    reranked: float = RERANKED,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nearest of a block's vectors for each query: query ids, vector ids and exact inner products."""
     by_id = np.argsort(ids, kind="stable")
     ids, vectors = ids[by_id], vectors[by_id]
     listed = min(LISTED, len(pivots))
-    posted = postings(pivot_orders(vectors, pivots, listed), len(pivots))
-    share = min(len(ids), max(LEAST_RERANKED, count + 1, int(np.ceil(RERANKED * len(ids)))))
+    pivots = of_equal_length(pivots, longest)
+    posted = postings(pivot_orders(of_equal_length(vectors, longest), pivots, listed), len(pivots))
+    share = min(len(ids), max(LEAST_RERANKED, count + 1, int(np.ceil(reranked * len(ids)))))
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for query_id, query, order in zip(query_ids, queries, pivot_orders(queries, pivots, listed)):
+    for query_id, query, order in zip(query_ids, queries, pivot_orders(queries, pivots[:, :-1], listed)):
         close = rank_by_footrule(order, posted)
         least = np.partition(close, len(ids) - share)[len(ids) - share]
         ahead, level = np.flatnonzero(close > least), np.flatnonzero(close == least)
@@ -85,7 +103,12 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, count: int = 20, id_column: str = "vec_id", vector_column: str = "embedding"
+    vectors: DataFrame,
+    is_query: Column,
+    count: int = 20,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    reranked: float = RERANKED,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``count`` nearest found for each query row.
 
@@ -95,13 +118,19 @@ def nearest_neighbours(
     an id.  Rows that repeat an id and vector count once.  Every vector is
     indexed; the pivots are ``PIVOTS`` rows chosen by a hash of the vector.
     An empty table gives an empty result.
+
+    ``reranked`` is the share of each block of vectors whose exact inner
+    product is computed; with 1.0 the result is exact.
     """
     schema = "query_id long, vec_id long, score double"
     sound = vectors.where(F.col(id_column).isNotNull() & usable(F.col(vector_column)))
     rows = sound.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v"), is_query.alias("asks")
     )
-    sizes = rows.groupBy(F.size("v").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asking"))
+    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    sizes = rows.groupBy(F.size("v").alias("size")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asking"), F.max(square).alias("longest")
+    )
     usual = sizes.orderBy(F.desc("n"), "size").first()
     if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -126,7 +155,7 @@ def nearest_neighbours(
             found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         else:
             sides = [(t.column("id").to_numpy(), _matrix(t.column("v"))) for t in (queries, block)]
-            found = search_block(*sides[0], *sides[1], pivots.value, count)
+            found = search_block(*sides[0], *sides[1], pivots.value, usual["longest"], count, reranked)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     found = asking.groupBy("r", "q").cogroup(indexed.groupBy("r", "q")).applyInArrow(search, schema)

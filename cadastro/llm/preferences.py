@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastro.llm.rows import free_name
+
 TURNS = "array<struct<role:string,text:string>>"
 LEARNED_ROLE = "assistant"
 
@@ -47,10 +49,16 @@ def format_preferences(pairs: DataFrame, chosen_column: str = "chosen", rejected
     role or text as an empty string that equals only another NULL.  Where one
     conversation is the beginning of the other, or both are equal, the side
     without further turns has an empty completion.  Every row gives one row;
-    all other columns stay.
+    all other columns stay.  Those named like a column of the result, such as
+    ``prompt``, get the prefix ``input_``.
     """
     sides = [F.coalesce(F.col(c).cast(TURNS), F.array().cast(TURNS)) for c in (chosen_column, rejected_column)]
-    others = [F.col(f"`{c}`") for c in pairs.columns if c not in (chosen_column, rejected_column)]
+    results = ("prompt_turns", "prompt", "chosen_completion", "rejected_completion")
+    others = []
+    for name in pairs.columns:
+        if name not in (chosen_column, rejected_column):
+            renamed = free_name(pairs, f"input_{name}") if name.lower() in results else name
+            others.append(F.col(f"`{name}`").alias(renamed))
     shared = common_turns(*sides)
     prompt = F.array_join(F.transform(F.slice(sides[0], F.lit(1), shared), lambda t: F.concat(_opening(t), _body(t))), "")
     rest = [_segments(F.slice(side, shared + 1, F.size(side))) for side in sides]

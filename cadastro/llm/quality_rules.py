@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastro.llm import ngram_model
-from cadastro.llm.rows import row_key
+from cadastro.llm.rows import free_name, row_key
+from cadastro.operators.joins import broadcast_if_small
 from cadastro.session import checkpoint_dir
 
 MIN_WORDS = 10
@@ -81,7 +82,7 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, lang_column:
         F.col(text_column).cast("binary").alias("data"),
     )
     counts = ", ".join(f"{name} long" for name in _STATS)
-    return rows.mapInArrow(score, f"id {id_type}, key long, lang string, {counts}, n_bytes long, log_perplexity double")
+    return rows.mapInArrow(score, f"id {id_type}, key string, lang string, {counts}, n_bytes long, log_perplexity double")
 
 
 def quality_verdicts(
@@ -134,7 +135,7 @@ def quality_verdicts(
     lower = {m: F.col(f"{m}_middle") - F.col(f"{m}_reach") * wider for m in measures}
     upper = {m: F.col(f"{m}_middle") + F.col(f"{m}_reach") * wider for m in measures}
     usual = [F.col(m).between(lower[m], upper[m]) for m in measures]
-    return scored.join(bands, "lang", "left").select(
+    return scored.join(broadcast_if_small(bands), "lang", "left").select(
         F.col("id").alias(id_column),
         F.col("key").alias("row_key"),
         *_STATS,
@@ -151,5 +152,6 @@ def quality_verdicts(
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with their columns as they were."""
-    kept = quality_verdicts(docs).where("kept").select(F.col("row_key").alias("_kept_key"))
-    return docs.join(kept, row_key("doc_id", "text", "lang") == F.col("_kept_key"), "left_semi")
+    key = free_name(docs, "row_key")
+    kept = quality_verdicts(docs).where("kept").select(F.col("row_key").alias(key))
+    return docs.withColumn(key, row_key("doc_id", "text", "lang")).join(kept, key, "left_semi").drop(key)

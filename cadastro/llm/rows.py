@@ -20,6 +20,15 @@ def word_count(text: Column) -> Column:
 
 
 def row_key(*columns: str) -> Column:
-    """A key that is never NULL and tells rows apart by the named columns, so
+    """A 128-bit key that is never NULL and tells rows apart by the named columns, so
     that decisions find their way back to rows with a missing or repeated id."""
-    return F.xxhash64(*[F.col(c) for c in columns])
+    values = [F.col(c) for c in columns]
+    return F.concat(F.hex(F.xxhash64(*values)), F.lit("-"), F.hex(F.xxhash64(F.lit("second half"), *values)))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added while ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

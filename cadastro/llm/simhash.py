@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastro.llm.rows import row_key
+from cadastro.llm.rows import free_name, row_key
 from cadastro.operators.components import connected_components
 from cadastro.session import checkpoint_dir
 
@@ -64,7 +64,7 @@ def add_fingerprints(docs: DataFrame, id_column: str, text_column: str, size: in
         row_key(id_column, text_column).alias("key"),
         F.col(text_column).cast("binary").alias("data"),
     )
-    return rows.mapInArrow(prints, f"id {docs.schema[id_column].dataType.simpleString()}, key long, print long")
+    return rows.mapInArrow(prints, f"id {docs.schema[id_column].dataType.simpleString()}, key string, print long")
 
 
 def _near_blocks(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
@@ -209,5 +209,6 @@ def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = R
     Columns stay as they were; of exactly repeated rows one stays.
     """
     first = near_duplicates(docs, size=size, radius=radius).where("is_first").select(F.col("row_key").alias("_first"))
-    keyed = docs.withColumn("_row_key", row_key("doc_id", "text"))
-    return keyed.join(first, F.col("_row_key") == F.col("_first"), "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, row_key("doc_id", "text"))
+    return keyed.join(first.withColumnRenamed("_first", key), key, "left_semi").dropDuplicates([key]).drop(key)

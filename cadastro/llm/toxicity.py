@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 #: Most toxic examples and most unlabelled documents that are learned from.
 SAMPLE_TOXIC = 3000
 SAMPLE_UNLABELLED = 9000
+SAMPLE_PARTS = 32
 #: Words and their beginnings of these lengths are hashed into so many features.
 BEGINNINGS = (4, 5, 6, 7)
 FEATURES = 1 << 18
@@ -149,6 +150,7 @@ def _fit(docs: DataFrame, labels: DataFrame, held_out: Column, id_column: str, t
     unlabelled = rows.where(F.col("draw") < min(1.0, SAMPLE_UNLABELLED / max(size, 1))).limit(2 * SAMPLE_UNLABELLED)
     toxic = rows.join(F.broadcast(examples), "id").limit(2 * SAMPLE_TOXIC)
     sample = toxic.select("text", F.lit(True).alias("toxic")).union(unlabelled.select("text", F.lit(False).alias("toxic")))
+    sample = sample.repartition(SAMPLE_PARTS)  # a limit leaves its rows in one task
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

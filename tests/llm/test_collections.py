@@ -1,6 +1,7 @@
 """Near-duplicates, neighbours, mixing, packing, preferences and pages against brute force on small rows."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -101,6 +102,20 @@ def test_nearest_neighbours(spark):
     assert permutation_index.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+def test_neighbours_of_vectors_of_any_length(spark, spread):
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(3000, 32))
+    vectors *= np.exp(chance.normal(size=(3000, 1)) * spread) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(60), np.arange(0, 3000, 50)] = -np.inf
+    best = {(50 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}
+    for reranked, least in ((permutation_index.RERANKED, 0.93), (1.0, 1.0)):
+        rows = permutation_index.nearest_neighbours(table, F.col("vec_id") % 50 == 0, reranked=reranked).collect()
+        assert len({(r.query_id, r.vec_id) for r in rows} & best) >= least * len(best)
+
+
 def test_few_vectors_give_all_candidates(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [-1.0, 0.0])], "vec_id long, embedding array<double>")
     rows = permutation_index.nearest_neighbours(table, F.col("vec_id") == 0).collect()
@@ -162,17 +177,27 @@ def test_packing_takes_the_tightest_compatible_bin():
         n = pick.randint(1, 60)
         sizes = [pick.randint(1, 30) for _ in range(n)]
         sources = [2 << pick.randint(0, 5) if pick.random() < 0.8 else 0 for _ in range(n)]
-        placed = packing.pack(sizes, sources, [0] * n, 32)
+        clusters = [2 << pick.randint(0, 9) if pick.random() < 0.5 else 0 for _ in range(n)]
+        placed = packing.pack(sizes, sources, clusters, 32)
         room = {}
         for (number, _), size in zip(placed, sizes):
             room[number] = room.get(number, 32) - size
-        bins, left = slow_pack(sizes, sources, [0] * n, 32)
+        bins, left = slow_pack(sizes, sources, clusters, 32)
         assert min(room.values()) >= 0
         assert abs(len(room) - bins) <= 1  # bins of equal room may be taken in another order
         held = {}
-        for (number, _), source in zip(placed, sources):
-            assert not held.get(number, 0) & source
-            held[number] = held.get(number, 0) | source
+        for (number, _), source, cluster in zip(placed, sources, clusters):
+            mask = source | cluster << 10
+            assert not held.get(number, 0) & mask
+            held[number] = held.get(number, 0) | mask
+
+
+def test_many_near_copies_are_packed_quickly():
+    start = time.process_time()
+    sizes = [500 + i % 900 for i in range(50_000)]
+    placed = packing.pack(sizes, [0] * len(sizes), [2 << i % 3 for i in range(len(sizes))], 2048)
+    assert len({number for number, _ in placed}) >= len(sizes) // 3
+    assert time.process_time() - start < 30
 
 
 def test_packed_parts_cover_every_document_once(spark):
@@ -236,6 +261,21 @@ def test_preferences(spark):
     assert rows[5].prompt_turns == 0
 
 
+def test_preferences_with_columns_named_like_the_result(spark):
+    turns = "array<struct<role:string,text:string>>"
+    table = spark.createDataFrame([("given", 5, [], [])], f"Prompt string, prompt_turns int, chosen {turns}, rejected {turns}")
+    row = preferences.format_preferences(table).first()
+    assert (row.input_Prompt, row.input_prompt_turns, row.prompt, row.prompt_turns) == ("given", 5, "", 0)
+
+
+def test_clashing_columns_survive(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(20)])
+    docs = docs.withColumns({name: F.lit("mine") for name in ("row_key", "_row_key", "due", "moment")})
+    for kept in (simhash.keep_one_of_each(docs), curriculum.in_training_order(docs)):
+        assert kept.columns == docs.columns
+        assert {tuple(r)[-4:] for r in kept.collect()} == {("mine",) * 4}
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body class="has-sidebar">
 <header><a href="/">Home</a></header><nav><ul><li><a href="/a">the menu of it</a></ul></nav>
 <div class="cookie-notice">We use the cookies of the site and you are in for a treat with all of them on it.</div>
@@ -259,8 +299,28 @@ def test_main_text(spark):
     assert [(r.page_id, r.url, r.n_chars) for r in rows] == [(1, "u", len(text)), (2, None, 0), (3, "v", 0), (3, "v", 0)]
 
 
+LONG = "It was the first of the many days in which that text was read by all and it is long enough for this."
+CYRILLIC = "Это длинный абзац русской статьи о погоде и природе, который должен остаться целиком в тексте страницы."
+
+
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        (f'<article class="post comments-open"><p>{LONG}</p></article>', [LONG]),
+        (f'<div class="share-price"><p>{LONG}</p></div><div id="notice-board"><p>{LONG}</p></div>', [LONG, LONG]),
+        (f"<form><nav><a href=x>Menu</a></nav><h1>Title</h1><p>{LONG}</p><footer>us</footer></form>", ["Title", LONG]),
+        (f"<nav><a>Home</a></nav><div>{CYRILLIC}</div><div>Да.</div><footer>us</footer>", [CYRILLIC, "Да."]),
+        (f"<article><h4><a href=x>Linked</a></h4><p>{LONG}<ul><li><a href=x>item</a></ul></article>", ["Linked", LONG, "item"]),
+        (f'<div class="comments-section"><p>{LONG}</p></div><form>{LONG[:20]}</form>', []),
+        (f'<p>{LONG}</p><div class="cookie-bar"><p>{LONG}</p></div>', [LONG]),
+    ],
+)
+def test_articles_are_kept_whole(html, blocks):
+    assert page_text.main_text(html) == "\n\n".join(blocks)
+
+
 def test_undecided_blocks_follow_their_nearest_neighbour():
-    blocks = [page_text.Block("p", False, False) for _ in range(6)]
+    blocks = [page_text.Block("p", False) for _ in range(6)]
     assert page_text.spread_labels([None, True, None, None, None, False], blocks) == [True, True, True, False, False, False]
     assert page_text.spread_labels([None], blocks[:1]) == [True]
 

@@ -83,7 +83,8 @@ def insulting(seed, words):
 
 
 def test_toxic_texts_are_found_without_harmless_examples(spark):
-    texts = [insulting(i, 20 + i % 200) if i % 5 == 0 else prose(i, 20 + i % 200) for i in range(1500)]
+    sizes = [(20 + i % 200) * (50 if i % 31 == 0 else 1) for i in range(1500)]
+    texts = [insulting(i, n) if i % 5 == 0 else prose(i, n) for i, n in enumerate(sizes)]
     odd = [None, "", "12 !!", prose(7, 20_000), insulting(8, 20_000).upper()]
     docs = documents(spark, texts + odd)
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(0, 1500, 3)] + [(None, 1), (3, None), (9999, 1)], "doc_id long, toxic int")
