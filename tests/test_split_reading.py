@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from cadastro.functions.records import Dialect
+from cadastro.sources import files
 from cadastro.sources.archive import split_records
 from cadastro.sources.files import drop_folder_scan, list_files, read_record_files
 
@@ -19,7 +20,11 @@ def tiny_splits(spark):
     spark.conf.set(key, before)
 
 
-def test_any_bytes_in_any_splits(spark, tiny_splits):
+@pytest.mark.parametrize("chunk_bits", [0, 1, files._CHUNK_BITS])
+@pytest.mark.parametrize("split", ["7b", "128m"])
+def test_any_bytes_in_any_splits(spark, tiny_splits, monkeypatch, chunk_bits, split):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    monkeypatch.setattr(files, "_CHUNK_BITS", chunk_bits)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     chance = random.Random(5)
     expected = {}
@@ -45,3 +50,15 @@ def test_other_separator_and_quote(spark, tiny_splits):
         f.write("'D''ÁVILA, \"ANA\"',1;2\n\n'two\nlines','\\\\'\n'open")
     rows = drop_folder_scan(spark, folder, dialect=Dialect(",", "'", "UTF-8")).orderBy("record_no").collect()
     assert [r.fields for r in rows] == [["D'ÁVILA, \"ANA\"", "1;2"], [], ["two\nlines", "\\"], ["open"]]
+
+
+def test_reading_needs_no_python_workers(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b'a;"b\nc"\n')
+    plans = [
+        files._line_chunks(spark, [str(tmp_path)], Dialect()),
+        files._placed_chunks(files._line_chunks(spark, [str(tmp_path)], Dialect())),
+        drop_folder_scan(spark, str(tmp_path)),
+    ]
+    for plan in plans:
+        text = plan._jdf.queryExecution().executedPlan().toString()
+        assert not any(word in text for word in ("Python", "Pandas", "InArrow"))
