@@ -1,12 +1,11 @@
-"""Reading candidate records straight out of zip archives.
-
-Zips are not splittable, so each archive is read by one task (through
-Spark's ``binaryFile`` source, which caps a file at 2 GiB; larger archives
-should arrive unzipped).  Inside the task each matching member is inflated
-in chunks and cut into records at CR LF line ends that are not inside a
-quoted field, so memory stays bounded by the chunk size, not the member
-size.  Fields are then parsed on the JVM by the same expression as for
-stored records.
+"""Reading candidate records straight out of zip archives of any size.
+
+The directory at an archive's end says where its members are.  Each member is
+then read from storage by a task of its own, which fetches only that part of
+the archive, inflates it in chunks and cuts it into records at CR LF line ends
+that are not inside a quoted field.  So memory stays bounded by the chunk size,
+whatever the size of archive and member.  Fields are then parsed on the JVM by
+the same expression as for stored records.
 """
 
 from __future__ import annotations
@@ -16,12 +15,17 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.functions.records import record_fields
+from cadastro.session import checkpoint_dir
+from cadastro.sources.files import list_files
 
 # One field of the candidate dialect on raw bytes: skipped leading spaces, an
 # optional quoted part (""-doubled quotes, backslash escapes, literal ';' and
@@ -71,42 +75,53 @@ def split_records(chunks: Iterator[bytes], line_end: bytes = b"\r\n") -> Iterato
         pos = m.end() if m.end() > pos else len(pending)
 
 
-def _member_chunks(zf: zipfile.ZipFile, name: str) -> Iterator[bytes]:
-    with zf.open(name) as member:
-        while True:
-            chunk = member.read(_CHUNK)
-            if not chunk:
-                return
-            yield chunk
+def open_on_storage(path: str) -> io.BufferedReader:
+    """A file on any storage that Arrow knows, read piece by piece: local or
+    mounted folders, HDFS, and the large cloud stores."""
+    scheme, _, rest = path.partition(":")
+    if not rest or scheme == "file":
+        return open(re.sub(r"^file:(//)?", "", path), "rb")
+    storage, name = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return io.BufferedReader(storage.open_input_file(name), _CHUNK)
 
 
-def _records_of_archives(member_glob: str):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _list_members(member_glob: str):
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                archive = path.rsplit("/", 1)[-1]
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        member = info.filename.rsplit("/", 1)[-1]
-                        if info.is_dir() or not fnmatch.fnmatchcase(member, member_glob):
-                            continue
-                        rows: list[tuple[str, str, int, bytes]] = []
-                        for number, record in enumerate(split_records(_member_chunks(zf, info.filename)), start=1):
-                            rows.append((archive, member, number, record))
-                            if len(rows) >= _BATCH:
-                                yield pd.DataFrame(rows, columns=["archive", "member", "record_no", "raw"])
-                                rows = []
-                        if rows:
-                            yield pd.DataFrame(rows, columns=["archive", "member", "record_no", "raw"])
-
-    return scan
+            for path in batch["path"]:
+                with open_on_storage(path) as file, zipfile.ZipFile(file) as archive:
+                    names = [i.filename for i in archive.infolist() if not i.is_dir()]
+                wanted = [n for n in names if fnmatch.fnmatchcase(n.rsplit("/", 1)[-1], member_glob)]
+                yield pd.DataFrame({"path": [path] * len(wanted), "name": wanted}, dtype=object)
+
+    return read
+
+
+def _member_chunks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
+    with archive.open(name) as member:
+        while chunk := member.read(_CHUNK):
+            yield chunk
+
+
+def _records_of_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, name in zip(batch["path"], batch["name"]):
+            with open_on_storage(path) as file, zipfile.ZipFile(file) as archive:
+                numbered = enumerate(split_records(_member_chunks(archive, name)), start=1)
+                while rows := list(islice(numbered, _BATCH)):
+                    records = pd.DataFrame(rows, columns=["record_no", "raw"])
+                    yield records.assign(archive=path.rsplit("/", 1)[-1], member=name.rsplit("/", 1)[-1])
 
 
 def archive_records(spark: SparkSession, folder: str, archive_glob: str = "*.zip", member_glob: str = "*.txt") -> DataFrame:
     """Raw records of the members matching ``member_glob`` (case-sensitive)
     in the zip archives of ``folder``: ``archive, member, record_no, raw``."""
-    zips = spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).load(folder).select("path", "content")
-    return zips.mapInPandas(_records_of_archives(member_glob), ARCHIVE_SCHEMA)
+    checkpoint_dir(spark)
+    archives = list_files(spark, folder, archive_glob).select("path")
+    listed = archives.repartition(max(1, archives.count())).mapInPandas(_list_members(member_glob), "path STRING, name STRING")
+    members = listed.checkpoint(eager=True)
+    # A member can only be inflated from its start, so each gets a task of its own.
+    return members.repartition(max(1, members.count())).mapInPandas(_records_of_members, ARCHIVE_SCHEMA)
 
 
 def archive_scan(spark: SparkSession, folder: str, archive_glob: str = "*.zip", member_glob: str = "*.txt") -> DataFrame:
