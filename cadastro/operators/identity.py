@@ -156,24 +156,26 @@ def new_persons(registry: DataFrame, persons: DataFrame) -> DataFrame:
     return persons.join(stored, PERSON_KEY, "left_anti")
 
 
-def append_ids(registry: DataFrame, persons: DataFrame) -> DataFrame:
-    """Ids for new persons, continuing after the highest stored id."""
+def append_ids(registry: DataFrame, persons: DataFrame, first_id: Column | None = None) -> DataFrame:
+    """Ids for new persons, from ``first_id`` or else continuing after the highest stored id."""
     fresh = new_persons(registry, persons)
-    return with_consecutive_ids(fresh, None, "id", next_id(registry))
+    return with_consecutive_ids(fresh, None, "id", next_id(registry) if first_id is None else first_id)
 
 
 def person_info_json(source_ids: str = "source_ids", vatid_cpfs: str = "vatid_cpfs") -> Column:
     return F.to_json(F.struct(F.col(source_ids).alias("source_ids"), F.col(vatid_cpfs).alias("vatid_cpfs")))
 
 
-def merge_new_persons(registry: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_new_persons(
+    registry: DataFrame, persons: DataFrame, first_id: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Merge resolved persons into a stored person table.
 
     Stored rows win and stay as they are (their provenance is not extended);
     new persons are appended with fresh ids, a NULL CPF and JSON info.
     Returns ``(new_rows, merged)``.
     """
-    numbered = append_ids(registry, persons)
+    numbered = append_ids(registry, persons, first_id)
     new_rows = numbered.select(
         F.col("id").cast("bigint").alias("id"),
         F.col("source_id").cast("bigint").alias("source_id"),

@@ -19,9 +19,10 @@ from cadastro.functions.dates import birth_date, birth_date_parts
 from cadastro.functions.records import decode_latin1, field_bodies
 from cadastro.operators import catalog, clusters, identity, recovery, reports, staging, variants
 from cadastro.operators.joins import broadcast_if_small
+from cadastro.plans import person_store
 from cadastro.plans.load import AS_OF_YEAR, CandidateLoad, LoadSettings
-from cadastro.session import new_output_dir
-from cadastro.sinks import files
+from cadastro.session import job_dir, new_output_dir
+from cadastro.sinks import files, versions
 from cadastro.sources import tables
 
 
@@ -314,14 +315,16 @@ def append_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_person_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge newly resolved persons into the stored person table."""
-    registry = tables.read_persons(spark, data_dir)
+    """Merge newly resolved persons into the stored person table, which begins as the folder's registry."""
     load = CandidateLoad(spark, data_dir)
-    new_rows, merged = identity.merge_new_persons(registry, load.persons())
-    # The new rows' sources are numbered by the catalog of the files that were just loaded.
-    reports.enforce_constraints(reports.check_constraints(load.sources(), new_rows))
-    reports.enforce_new_ids(registry, new_rows)
-    return files.write_parquet(merged, new_output_dir(spark, "person", data_dir))
+
+    def check(stored: DataFrame, new_rows: DataFrame) -> None:
+        # The new rows' sources are numbered by the catalog of the files that were just loaded.
+        reports.enforce_constraints(reports.check_constraints(load.sources(), new_rows))
+        reports.enforce_new_ids(stored, new_rows)
+
+    registry = tables.read_persons(spark, data_dir)
+    return person_store.merge_into_store(spark, job_dir(spark, "person", data_dir), registry, load.persons(), check)
 
 
 def registry_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,16 +393,23 @@ def load_source_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute and store both summary tables of the person table; the latest version counts."""
+    """Recompute both summary tables of the person table; both new ones replace the earlier ones at once."""
     registry = tables.read_persons(spark, data_dir)
     out = new_output_dir(spark, "summaries", data_dir)
     names = files.write_parquet(reports.first_name_frequency(registry), out + "/first_names")
     sources = files.write_parquet(reports.source_frequency(registry), out + "/source_counts")
+    versions.publish(spark, job_dir(spark, "summaries", data_dir), {"first_names": out + "/first_names", "source_counts": out + "/source_counts"})
     return names.select(F.lit("first_name").alias("summary"), F.col("word").alias("item"), F.col("freq").alias("n")).unionByName(
         sources.select(F.lit("source").alias("summary"), F.col("source_id").cast("string").alias("item"), "n")
     )
 
 
+def stored_summaries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The summary tables that the last finished refresh stored, by name; none before the first."""
+    stored = versions.latest(spark, job_dir(spark, "summaries", data_dir)) or {}
+    return {name: spark.read.parquet(path) for name, path in stored.items()}
+
+
 def registry_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the source and person table rules."""
     return reports.check_constraints(tables.read_sources(spark, data_dir), tables.read_persons(spark, data_dir))

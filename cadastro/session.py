@@ -51,7 +51,8 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{output_root(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def _versions(spark: SparkSession, folder: str, prefix: str = "v") -> list[int]:
+def versions(spark: SparkSession, folder: str, prefix: str = "v") -> list[int]:
+    """The numbers of what is named ``<prefix><number>`` in a folder, in order."""
     if not path_exists(spark, folder):
         return []
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -62,7 +63,7 @@ def _versions(spark: SparkSession, folder: str, prefix: str = "v") -> list[int]:
 
 def new_version(spark: SparkSession, folder: str, prefix: str) -> int:
     """The number after the highest among the subfolders named ``<prefix><number>``."""
-    return max(_versions(spark, folder, prefix), default=0) + 1
+    return max(versions(spark, folder, prefix), default=0) + 1
 
 
 def new_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -75,7 +76,7 @@ def latest_output_dir(spark: SparkSession, job: str, data_dir: str, holding: str
     """The last version of a job's results, where later steps find them;
     ``holding`` names a file that a finished version has."""
     folder = job_dir(spark, job, data_dir)
-    for version in reversed(_versions(spark, folder)):
+    for version in reversed(versions(spark, folder)):
         if path_exists(spark, f"{folder}/v{version:06d}/{holding}".rstrip("/")):
             return f"{folder}/v{version:06d}"
     return None
