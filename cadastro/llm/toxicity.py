@@ -36,7 +36,7 @@ FEATURES = 1 << 18
 LEAST_RATIO = 0.7
 LEAST_DEVIATIONS = 2.0
 STEPS = 120
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -196,9 +196,11 @@ def score_toxicity(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = _WordValues(model.value.weights)
         for batch in batches:
-            words = [distinct_words(t) for t in batch.column("text").to_pylist()]
-            totals = np.array([math.fsum(map(values.__getitem__, w)) for w in words])
-            scores = pa.array(model.value.scores(totals, np.array([len(w) for w in words])))
+            totals, sizes = np.zeros(len(batch)), np.zeros(len(batch))
+            for i, text in enumerate(batch.column("text")):  # one text's words at a time are held
+                words = distinct_words(text.as_py())
+                totals[i], sizes[i] = math.fsum(map(values.__getitem__, words)), len(words)
+            scores = pa.array(model.value.scores(totals, sizes))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), scores], ["id", "held_out", "score"])
 
     rows = docs.select(
