@@ -10,30 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastro.operators import catalog, identity, staging
+from cadastro.operators import identity
 from cadastro.plans.full_load import store_load
 from cadastro.plans.jobs import transcode_lines
-from cadastro.plans.load import DEFAULTS, LoadSettings
+from cadastro.plans.load import DEFAULTS, CandidateLoad, LoadSettings
 from cadastro.sinks import files
 from cadastro.sources.files import list_files, read_record_files
 
 
+class FolderLoad(CandidateLoad):
+    """The steps of a load whose listing and records come from a folder of real files."""
+
+    def listing(self) -> DataFrame:
+        return list_files(self.spark, self.data_dir)
+
+    def lines(self) -> DataFrame:
+        # Only files that the catalog knows and the settings ask for are opened.
+        wanted = self.file_sources()
+        if self.settings.source_ids is not None:
+            wanted = wanted.where(F.col("id").isin(list(self.settings.source_ids)))
+        names = wanted.select(F.col("info.data_item").alias("name"))
+        paths = self.numbered_files().withColumn("name", F.regexp_replace("path", r"(?s)^.+/", ""))
+        return read_record_files(self.spark, paths.join(names, "name", "left_semi").select("path"), self.settings.dialect)
+
+
 def load_folder(spark: SparkSession, folder: str, out_dir: str, settings: LoadSettings = DEFAULTS) -> DataFrame:
-    """Load every candidate file of ``folder`` and store the source and
-    person tables (and both summaries) under ``out_dir``; returns the stored
-    person table."""
-    listing = list_files(spark, folder)
-    manifest = catalog.file_manifest(listing, settings.glob)
-    numbered = catalog.number_files(manifest).checkpoint(eager=True)
-    parsed = catalog.parse_file_names(numbered)
-    sources = catalog.source_catalog(parsed, settings.repo_url, settings.authority_name, settings.authority_url)
-    sources = sources.checkpoint(eager=True)
-    # Only files the catalog knows are opened.
-    wanted = numbered.join(parsed.select("id"), "id").select("path")
-    records = read_record_files(spark, wanted, settings.dialect)
-    valid = staging.valid_records(staging.stage_records(records, sources, dialect=settings.dialect), settings.as_of_year)
-    persons = identity.stored_person_table(identity.resolve_persons(valid))
-    return store_load(sources, persons, out_dir)[1]
+    """Load the candidate files of ``folder`` by all of ``settings`` and store
+    the source and person tables (and both summaries) under ``out_dir``;
+    returns the stored person table."""
+    load = FolderLoad(spark, folder, settings)
+    sources = load.sources().checkpoint(eager=True)
+    return store_load(sources, identity.stored_person_table(load.persons()), out_dir)[1]
 
 
 def transcode_folder(spark: SparkSession, folder: str, out_dir: str, glob: str = "*") -> DataFrame:

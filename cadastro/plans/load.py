@@ -94,12 +94,14 @@ class CandidateLoad:
     def lines(self) -> DataFrame:
         return tables.read_lines(self.spark, self.data_dir)
 
-    def staged(self, fields: Sequence[str] = tuple(staging.STAGED_FIELDS)) -> DataFrame:
-        """Records of catalogued files with the named fields only."""
+    def staged(self, fields: Sequence[str] = tuple(staging.STAGED_FIELDS), sources: DataFrame | None = None) -> DataFrame:
+        """Records of catalogued files with the named fields only.
+
+        ``sources`` are file sources under other ids than the catalog's own."""
         s = self.settings
         own = {(year, name): at for year, places in s.positions_by_year.items() for name, at in places.items() if name in fields}
         layout = [(name, s.positions[name]) for name in fields] + [(f"_{name}_{year}", at) for (year, name), at in own.items()]
-        lines, sources = self.lines(), self.file_sources()
+        lines, sources = self.lines(), self.file_sources() if sources is None else sources
         if s.source_ids is not None:
             # A filter on the file names reaches the scan, so other files' records are not read.
             chosen = sources.where(F.col("id").isin(list(s.source_ids))).select("info.data_item").collect()
@@ -107,7 +109,8 @@ class CandidateLoad:
         records = staging.stage_records(lines, sources, s.source_ids, layout, s.dialect)
         if not own:
             return records
-        records = records.join(broadcast_if_small(self.source_years()), "source_id")
+        years = sources.select(F.col("id").alias("source_id"), F.col("info.year").alias("year"))
+        records = records.join(broadcast_if_small(years), "source_id")
         for year, name in own:
             records = records.withColumn(name, F.when(F.col("year") == year, F.col(f"_{name}_{year}")).otherwise(F.col(name)))
         return records.select("line_id", "source_id", *fields)

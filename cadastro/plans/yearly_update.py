@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastro.operators import catalog, identity, reports, staging
+from cadastro.operators import catalog, identity, reports
 from cadastro.operators.ids import next_id, with_consecutive_ids
 from cadastro.plans.full_load import write_person_files
 from cadastro.plans.load import CHECKED_FIELDS, DEFAULTS, CandidateLoad, LoadSettings
@@ -37,9 +37,7 @@ def update_registry(
     refreshed = catalog.refresh_catalog(
         sources, load.numbered_files(), settings.repo_url, settings.authority_name, settings.authority_url
     ).checkpoint(eager=True)
-    staged = staging.stage_records(
-        load.lines(), _files_by_label(load, refreshed), None, [(f, settings.positions[f]) for f in CHECKED_FIELDS], settings.dialect
-    )
+    staged = load.staged(CHECKED_FIELDS, _files_by_label(load, refreshed))
     resolved = identity.resolve_persons(load.valid_of(staged))
     fresh = with_consecutive_ids(identity.new_persons(registry, resolved), None, "id", next_id(registry)).select(
         "id", "source_id", "name", "birthdate", identity.person_info_json().alias("info"), F.col("vatid_cpfs").alias("cpfs"), F.lit(True).alias("_new")
