@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastro.sources.storage import join_files
+
 # CSV options for exports: quote only when needed, double quotes inside
 # quotes, NULL as an empty field, and no trimming of values.
 CSV_EXPORT_OPTIONS = {
@@ -101,18 +107,39 @@ def csv_record(*values: Column) -> Column:
     return F.concat_ws(",", *[field(v) for v in values])
 
 
+def _join_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for parts, target in zip(batch["parts"], batch["target"]):
+            join_files(list(parts), target, TaskContext.get().taskAttemptId())
+        yield batch[["target"]]
+
+
 def write_named_texts(records: DataFrame, folder: str) -> None:
     """UTF-8 files directly in ``folder``: ``records`` has ``file_name`` (plain
     characters), ``record_no`` and ``record``.
 
-    Each file is written by one task below ``<folder>-parts`` and then given its name."""
-    parts = f"{folder}-parts"
-    write_text_per_key(records, parts, "file_name", "record", ["record_no"])
-    spark = records.sparkSession
+    The rows are dealt by ranges of the whole order, so a large file is sorted
+    and written by many tasks, below ``<folder>-parts``.  Tasks then copy the
+    sorted parts one after another into the named files.
+    """
+    spark, parts = records.sparkSession, f"{folder}-parts"
+    order = ["file_name", "record_no"]
+    dealt = records.repartitionByRange(*order).sortWithinPartitions(*order).select("file_name", "record")
+    dealt.write.mode("errorifexists").partitionBy("file_name").text(parts)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = path(parts).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.mkdirs(path(folder))
-    for named in fs.globStatus(path(f"{parts}/file_name=*/part-*")):
-        name = named.getPath().getParent().getName().split("=", 1)[1]
-        if not fs.rename(named.getPath(), path(f"{folder}/{name}")):
-            raise OSError(f"cannot name {folder}/{name}")
+    written: dict[str, list[str]] = {}
+    for part in fs.globStatus(path(f"{parts}/file_name=*/part-*")):
+        name = part.getPath().getParent().getName().split("=", 1)[1]
+        written.setdefault(f"{folder}/{name}", []).append(part.getPath().toString())
+    # Parts are numbered in the order of their ranges.
+    rows = [(sorted(found, key=_part_number), target) for target, found in written.items()]
+    if rows:
+        named = spark.createDataFrame(rows, "parts ARRAY<STRING>, target STRING").repartition(len(rows))
+        named.mapInPandas(_join_parts, "target STRING").collect()
+
+
+def _part_number(path: str) -> tuple[int, str]:
+    name = path.rsplit("/", 1)[-1]
+    return int(name.split("-")[1]), name

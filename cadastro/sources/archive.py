@@ -11,21 +11,19 @@ the same expression as for stored records.
 from __future__ import annotations
 
 import fnmatch
-import io
 import re
 import zipfile
 from collections.abc import Iterator
 from itertools import islice
-from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.functions.records import record_fields
 from cadastro.session import checkpoint_dir
 from cadastro.sources.files import list_files
+from cadastro.sources.storage import CHUNK, open_on_storage
 
 # One field of the candidate dialect on raw bytes: skipped leading spaces, an
 # optional quoted part (""-doubled quotes, backslash escapes, literal ';' and
@@ -43,7 +41,6 @@ _RECORD_LF = re.compile(
     re.DOTALL,
 )
 
-_CHUNK = 8 << 20
 _BATCH = 20_000
 
 ARCHIVE_SCHEMA = "archive STRING, member STRING, record_no BIGINT, raw BINARY"
@@ -75,16 +72,6 @@ def split_records(chunks: Iterator[bytes], line_end: bytes = b"\r\n") -> Iterato
         pos = m.end() if m.end() > pos else len(pending)
 
 
-def open_on_storage(path: str) -> io.BufferedReader:
-    """A file on any storage that Arrow knows, read piece by piece: local or
-    mounted folders, HDFS, and the large cloud stores."""
-    scheme, _, rest = path.partition(":")
-    if not rest or scheme == "file":
-        return open(re.sub(r"^file:(//)?", "", path), "rb")
-    storage, name = fs.FileSystem.from_uri(quote(path, safe=":/@"))
-    return io.BufferedReader(storage.open_input_file(name), _CHUNK)
-
-
 def _list_members(member_glob: str):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,7 +86,7 @@ def _list_members(member_glob: str):
 
 def _member_chunks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
     with archive.open(name) as member:
-        while chunk := member.read(_CHUNK):
+        while chunk := member.read(CHUNK):
             yield chunk
 
 
