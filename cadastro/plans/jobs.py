@@ -20,7 +20,7 @@ from cadastro.functions.records import decode_latin1, field_bodies
 from cadastro.operators import catalog, clusters, identity, recovery, reports, staging, variants
 from cadastro.operators.joins import broadcast_if_small
 from cadastro.plans import person_store
-from cadastro.plans.load import AS_OF_YEAR, CandidateLoad, LoadSettings
+from cadastro.plans.load import AS_OF_YEAR, CHECKED_FIELDS, CandidateLoad, LoadSettings
 from cadastro.session import job_dir, new_output_dir
 from cadastro.sinks import files, versions
 from cadastro.sources import tables
@@ -210,18 +210,18 @@ def legacy_consolidated_extract(spark: SparkSession, data_dir: str) -> DataFrame
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row data-quality profile of the staged records."""
-    return reports.quality_profile(CandidateLoad(spark, data_dir).cleaned())
+    return reports.quality_profile(CandidateLoad(spark, data_dir).cleaned(CHECKED_FIELDS))
 
 
 def quality_profile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity counts per catalogued file, including files with no records."""
     load = CandidateLoad(spark, data_dir)
-    return reports.quality_profile_by_file(load.cleaned(), load.file_sources())
+    return reports.quality_profile_by_file(load.cleaned(CHECKED_FIELDS), load.file_sources())
 
 
 def approx_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct names, name-date pairs and CPFs."""
-    return reports.approx_quality_profile(CandidateLoad(spark, data_dir).cleaned())
+    return reports.approx_quality_profile(CandidateLoad(spark, data_dir).cleaned(CHECKED_FIELDS))
 
 
 def _cleaned_with_year(load: CandidateLoad) -> DataFrame:

@@ -118,8 +118,8 @@ class CandidateLoad:
     def _rules(self) -> tuple[int, bool, bool]:
         return self.settings.as_of_year, self.settings.allow_day_31, self.settings.reject_repeated_cpfs
 
-    def cleaned(self) -> DataFrame:
-        return staging.clean_records(self.staged(), *self._rules())
+    def cleaned(self, fields: Sequence[str] = tuple(staging.STAGED_FIELDS)) -> DataFrame:
+        return staging.clean_records(self.staged(fields), *self._rules())
 
     def valid_of(self, staged: DataFrame) -> DataFrame:
         """Staged records of any origin that keep this load's rules."""
