@@ -7,7 +7,7 @@ import pytest
 from cadastro.sources.archive import archive_records, archive_scan
 
 # Made-up records with a quoted line break, an escape and a blank record.
-RECORDS = [b'"a";"b\r\nc"', b"", b"\xe9;d\;e"]
+RECORDS = [b'"a";"b\r\nc"', b"", b"\xe9;d\\;e"]
 
 
 @pytest.fixture
