@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastro.llm import ngram_model
+from cadastro.llm import ngram_model, word_model
 from cadastro.llm.rows import free_name, row_key
 from cadastro.operators.joins import broadcast_if_small
 from cadastro.session import checkpoint_dir
@@ -57,11 +57,12 @@ def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def score_texts(docs: DataFrame, id_column: str, text_column: str, lang_column: str) -> DataFrame:
-    """One row per row of ``docs``: its id, a row key, statistics and log perplexity per byte.
+    """One row per row of ``docs``: its id, a row key, statistics, log perplexity per byte, and how unusual its words are.
 
-    The model is counted on every text of ``docs``.
+    The models are counted on every text of ``docs``.
     """
-    model = docs.sparkSession.sparkContext.broadcast(ngram_model.fit(docs.select(text_column)))
+    texts, context = docs.select(text_column), docs.sparkSession.sparkContext
+    model, words = context.broadcast(ngram_model.fit(texts)), context.broadcast(word_model.fit(texts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,8 +71,9 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, lang_column:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("key"), batch.column("lang")]
                 + [pa.array(stats[:, i]) for i in range(len(_STATS))]
-                + [pa.array([len(x) for x in texts], pa.int64()), pa.array(model.value.score(texts))],
-                ["id", "key", "lang", *_STATS, "n_bytes", "log_perplexity"],
+                + [pa.array([len(x) for x in texts], pa.int64()), pa.array(model.value.score(texts))]
+                + [pa.array([words.value.surprisal(x) for x in texts], pa.float64())],
+                ["id", "key", "lang", *_STATS, "n_bytes", "log_perplexity", "log_rarity"],
             )
 
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -82,7 +84,8 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, lang_column:
         F.col(text_column).cast("binary").alias("data"),
     )
     counts = ", ".join(f"{name} long" for name in _STATS)
-    return rows.mapInArrow(score, f"id {id_type}, key string, lang string, {counts}, n_bytes long, log_perplexity double")
+    scores = "n_bytes long, log_perplexity double, log_rarity double"
+    return rows.mapInArrow(score, f"id {id_type}, key string, lang string, {counts}, {scores}")
 
 
 def quality_verdicts(
@@ -92,13 +95,15 @@ def quality_verdicts(
 
     A document fails the base rules with fewer than ``MIN_WORDS`` words or
     when over ``MAX_REPEAT_PERCENT`` percent of its words sit in repeated
-    windows.  Of the others, each language has two bands: one of perplexity per
-    byte and one of ``word_surprisal``, the negative log probability per word.
-    The second shows words with symbols attached, which are long but easy to
-    predict byte by byte.  A band reaches from the median less to the median
+    windows.  Of the others, each language has three bands: one of perplexity per
+    byte, one of ``word_surprisal``, the negative log probability per word, and
+    one of ``word_perplexity``, which tells how unusual whole words are in other
+    texts.  The second shows words with symbols attached, which are long but easy
+    to predict byte by byte; the third also shows texts that repeat a few signs
+    among rare words, such as broken tables.  A band reaches from the median less to the median
     plus ``band`` robust standard deviations of the logarithm.  It widens for
     texts shorter than the language's median, whose means vary more.
-    Documents outside either band are rejected.
+    Documents outside any band are rejected.
 
     NULL text counts as empty and fails the base rules.  Documents without a
     language share one band.  Repeated rows each get the same verdict; an
@@ -114,7 +119,7 @@ def quality_verdicts(
     def reach(quartiles: Column) -> Column:
         return F.greatest((quartiles[2] - quartiles[0]) / 1.349, F.lit(LEAST_SPREAD)) * (1 + 10 / F.col("n")) * band
 
-    measures = ("log_perplexity", "log_surprisal")
+    measures = ("log_perplexity", "log_surprisal", "log_rarity")
     quarters = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     bands = (
         scored.where(~F.col("base_failed"))
@@ -140,13 +145,16 @@ def quality_verdicts(
         F.col("key").alias("row_key"),
         *_STATS,
         "base_failed",
-        (~F.col("base_failed") & usual[0] & usual[1]).alias("kept"),
+        (~F.col("base_failed") & usual[0] & usual[1] & usual[2]).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),
         F.exp(lower["log_perplexity"]).alias("lower_perplexity"),
         F.exp(upper["log_perplexity"]).alias("upper_perplexity"),
         F.exp("log_surprisal").alias("word_surprisal"),
         F.exp(lower["log_surprisal"]).alias("lower_word_surprisal"),
         F.exp(upper["log_surprisal"]).alias("upper_word_surprisal"),
+        F.exp("log_rarity").alias("word_perplexity"),
+        F.exp(lower["log_rarity"]).alias("lower_word_perplexity"),
+        F.exp(upper["log_rarity"]).alias("upper_word_perplexity"),
     )
 
 
