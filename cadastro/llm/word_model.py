@@ -1,10 +1,11 @@
 """How usual words are: the continuation counts of a Kneser-Ney model of word pairs.
 
-A word counts once for each different word that stands before it somewhere in
-the corpus.  Copied texts repeat the same pairs, so they don't make their words
-look usual, however many copies there are.  Spark counts all pairs of all texts;
-every task then gets the words with a fixed least share of the counts, which
-bounds their number by that share whatever the size of the corpus.
+A word counts once for each different word that stands before it in a piece of
+the corpus.  Copied texts repeat the same pairs, so they hardly make their words
+look usual, however many copies a piece holds.  The counts of all pieces are
+added up; telling pairs apart across pieces would shuffle more than the corpus
+itself.  Every task then gets the words with a fixed least share of the counts,
+which bounds their number by that share whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from cadastro.session import checkpoint_dir
 
 #: Words with a smaller share of all counts are told apart no further, so the model holds at most ``1 / LEAST_SHARE`` words.
 LEAST_SHARE = 2**-22
-#: Words whose pairs a task makes distinct at once.
+#: Words whose pairs a task tells apart at once.
 PIECE = 1 << 21
 #: An odd multiplier that tells a pair from its reverse.
 TURN = np.uint64(0x9E3779B97F4A7C15)
@@ -39,35 +40,38 @@ def words_before(words: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(min(1, len(words)), np.uint64), words[:-1]])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs of each piece, sorted so that they compress well.  Of the word before, half the hash tells enough."""
-    held, size = [], 0
-
-    def rows() -> pa.RecordBatch:
-        words = np.concatenate([w for w, _ in held])
-        before = np.concatenate([b for _, b in held])
-        order = np.lexsort((before, words))
-        words, before = words[order], before[order]
-        new = np.ones(len(words), bool)
-        new[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1])
-        return pa.RecordBatch.from_arrays([pa.array(words[new].view(np.int64)), pa.array(before[new].view(np.int32))], ["word", "before"])
-
-    for batch in batches:
-        for text in batch.column(0):
-            words = hashed_words(text.as_py() or b"")
-            held.append((words, (words_before(words) >> np.uint64(32)).astype(np.uint32)))
-            size += len(words)
-            if size >= PIECE:
-                yield rows()
-                held, size = [], 0
-    if size:
-        yield rows()
-
-
-def count_continuations(texts: DataFrame) -> DataFrame:
-    """``word`` (its hash) and ``n``, the number of different words before it, over all texts of the first column."""
+def continuations(words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word once, and how many different words stand before it."""
+    _, first = np.unique(words * TURN + before, return_index=True)
+    return np.unique(words[first], return_counts=True)
+
+
+def count_continuations(texts: DataFrame, piece: int = PIECE) -> DataFrame:
+    """``word`` (its hash) and ``n``, the number of different words before it in each piece, added up.
+
+    All texts of the first column count, whole.  A piece is the texts that one
+    task reads until they have ``piece`` words, or all of them if they have fewer.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            found, n = continuations(np.concatenate(held), np.concatenate([words_before(w) for w in held]))
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(hashed_words(text.as_py() or b""))
+                size += len(held[-1])
+                if size >= piece:
+                    yield rows()
+                    held, size = [], 0
+        if size:
+            yield rows()
+
     data = texts.select(F.col(texts.columns[0]).cast("binary").alias("data"))
-    return data.mapInArrow(_pairs, "word long, before int").distinct().groupBy("word").agg(F.count("before").alias("n"))
+    return data.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -88,9 +92,8 @@ class WordModel:
         words = hashed_words(text)
         if not len(words):
             return 0.0
-        different, place, times = np.unique(words, return_inverse=True, return_counts=True)
-        _, first = np.unique(words * TURN + words_before(words), return_index=True)
-        own = np.bincount(place[first], minlength=len(different))
+        different, times = np.unique(words, return_counts=True)
+        own = continuations(words, words_before(words))[1]
         p = np.full(len(different), self.rare)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, different), len(self.words) - 1)
@@ -100,10 +103,10 @@ class WordModel:
         return float(-(np.log(p) * times).sum() / len(words))
 
 
-def fit(texts: DataFrame, least_share: float = LEAST_SHARE) -> WordModel:
+def fit(texts: DataFrame, least_share: float = LEAST_SHARE, piece: int = PIECE) -> WordModel:
     """Count all texts with Spark; only the words with ``least_share`` of the counts come to the driver."""
     checkpoint_dir(texts.sparkSession)
-    counted = count_continuations(texts).checkpoint(eager=True)
+    counted = count_continuations(texts, piece).checkpoint(eager=True)
     often = [F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]
     *often, different, total = counted.agg(*often, F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
     if not total:
