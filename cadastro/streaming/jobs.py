@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastro.plans.load import CandidateLoad
-from cadastro.session import job_dir, path_exists
+from cadastro.session import is_folder, job_dir, path_exists
 from cadastro.sinks.files import write_parquet
-from cadastro.sources.tables import LINES
+from cadastro.sources.tables import LINES, table_path
 from cadastro.streaming import candidate_stream as cs
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records as a stream, whether the table is one file or a folder of part files."""
+    table = table_path(data_dir, LINES)
+    if is_folder(spark, table):
+        return cs.read_line_stream(spark, table)
     return cs.read_line_stream(spark, data_dir, file_glob=f"{LINES}.parquet")
 
 

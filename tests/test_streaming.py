@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cadastro.plans import jobs
 from cadastro.plans.load import CandidateLoad
 from cadastro.sinks.files import write_parquet
-from cadastro.sources.tables import read_lines
+from cadastro.sources.tables import read_lines, read_listing
 from cadastro.streaming import candidate_stream as cs
+from cadastro.streaming import jobs as streaming_jobs
 from tests.helpers import spark_rows
 
 PIECES = 6
@@ -87,3 +88,17 @@ def test_reject_stream_survives_restarts(spark, medium, arrival):
     got = cs.quarantined(spark, out + "/rejects")
     assert got.count() == got.select("line_id").distinct().count()
     assert spark_rows(got) == spark_rows(jobs.rejected_records(spark, medium))
+
+
+@pytest.fixture(scope="module")
+def parted(spark, small):
+    """The tables stored as folders of part files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_lines(spark, small).repartition(3).write.parquet(f"{folder}/cand_lines.parquet")
+    read_listing(spark, small).write.parquet(f"{folder}/cand_files.parquet")
+    return folder
+
+
+def test_person_stream_reads_a_table_of_several_files(spark, small, parted):
+    got = streaming_jobs.streaming_candidate_load(spark, parted)
+    assert spark_rows(got) == spark_rows(jobs.resolve_persons(spark, small))
