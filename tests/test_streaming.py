@@ -102,3 +102,8 @@ def parted(spark, small):
 def test_person_stream_reads_a_table_of_several_files(spark, small, parted):
     got = streaming_jobs.streaming_candidate_load(spark, parted)
     assert spark_rows(got) == spark_rows(jobs.resolve_persons(spark, small))
+
+
+def test_quality_stream_reads_a_table_of_several_files(spark, small, parted):
+    got = streaming_jobs.streaming_quality_profile(spark, parted)
+    assert spark_rows(got) == spark_rows(jobs.quality_profile(spark, small).select(*got.columns))
