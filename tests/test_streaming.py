@@ -107,3 +107,8 @@ def test_person_stream_reads_a_table_of_several_files(spark, small, parted):
 def test_quality_stream_reads_a_table_of_several_files(spark, small, parted):
     got = streaming_jobs.streaming_quality_profile(spark, parted)
     assert spark_rows(got) == spark_rows(jobs.quality_profile(spark, small).select(*got.columns))
+
+
+def test_reject_stream_reads_a_table_of_several_files(spark, small, parted):
+    got = streaming_jobs.streaming_rejected_records(spark, parted)
+    assert spark_rows(got) == spark_rows(jobs.rejected_records(spark, small))
