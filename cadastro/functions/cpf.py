@@ -19,13 +19,10 @@ def cpf_digits(raw: Column) -> Column:
 
 
 def _check_digit(digits: Column, count: int) -> Column:
-    weighted = None
-    for i in range(count):
-        digit = F.ascii(F.substring(digits, i + 1, 1)) - 48
-        term = digit * (count + 1 - i)
-        weighted = term if weighted is None else weighted + term
-    remainder = weighted % 11
-    return F.when(remainder < 2, 0).otherwise(11 - remainder)
+    # 11 minus the remainder, with 10 and 11 as 0, is ten times the sum modulo 11 and then 10.
+    weighted = sum(F.ascii(F.substring(digits, i + 1, 1)) * (count + 1 - i) for i in range(count))
+    zeros = 48 * sum(range(2, count + 2))
+    return (weighted - zeros) * 10 % 11 % 10
 
 
 def cpf_from_digits(digits: Column, reject_repeated: bool = False) -> Column:

@@ -41,14 +41,21 @@ def _month_number(token: Column) -> Column:
     return F.coalesce(token.try_cast("int"), F.nullif(position, F.lit(0)))
 
 
+def numbers_from_tokens(tokens: Column) -> tuple[Column, Column, Column]:
+    """Day, month and year as numbers from :func:`date_tokens`; the day is NULL without the accepted shape."""
+    century = F.when(F.length(F.get(tokens, 2)) == 2, 1900).otherwise(0)
+    return F.get(tokens, 0).try_cast("int"), _month_number(F.get(tokens, 1)), F.get(tokens, 2).try_cast("int") + century
+
+
+def _in_range(day: Column, month: Column, year: Column, as_of_year: int | None, allow_day_31: bool) -> Column:
+    before = default_as_of_year() if as_of_year is None else as_of_year
+    return day.between(1, 31 if allow_day_31 else 30) & month.between(1, 12) & (year < before)
+
+
 def parts_from_tokens(tokens: Column, as_of_year: int | None = None, allow_day_31: bool = False) -> Column:
     """``[day, month, year]`` as numbers from :func:`date_tokens`."""
-    before = default_as_of_year() if as_of_year is None else as_of_year
-    day = F.get(tokens, 0).try_cast("int")
-    month = _month_number(F.get(tokens, 1))
-    century = F.when(F.length(F.get(tokens, 2)) == 2, 1900).otherwise(0)
-    year = F.get(tokens, 2).try_cast("int") + century
-    valid = day.between(1, 31 if allow_day_31 else 30) & month.between(1, 12) & (year < before)
+    day, month, year = numbers_from_tokens(tokens)
+    valid = _in_range(day, month, year, as_of_year, allow_day_31)
     nothing = F.array().cast("array<int>")
     return F.when(day.isNotNull(), F.when(valid, F.array(day, month, year)).otherwise(nothing))
 
@@ -63,23 +70,34 @@ def birth_date_parts(raw: Column, as_of_year: int | None = None, allow_day_31: b
     return F.get(split_once, 0)
 
 
-def date_from_parts(parts: Column) -> Column:
-    """Calendar date of ``[day, month, year]``; NULL for NULL or empty parts,
-    impossible days such as 29 February 1963, and years below 100.
+def _calendar_date(day: Column, month: Column, year: Column, allowed: Column) -> Column:
+    """The date where it is ``allowed`` and real, else NULL.
 
     The day is checked against the month's length in the proleptic Gregorian
     calendar, so ``make_date`` only ever sees real dates."""
-    day, month, year = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     leap = ((year % 4) == 0) & (((year % 100) != 0) | ((year % 400) == 0))
     month_length = (
         F.when(month.isin(4, 6, 9, 11), 30)
         .when(month == 2, F.when(leap, 29).otherwise(28))
         .otherwise(31)
     )
-    real = (F.size(parts) == 3) & (year >= 100) & (day >= 1) & (day <= month_length) & month.between(1, 12)
+    real = allowed & (year >= 100) & (day >= 1) & (day <= month_length) & month.between(1, 12)
     return F.when(real, F.make_date(year, month, day))
 
 
+def date_from_parts(parts: Column) -> Column:
+    """Calendar date of ``[day, month, year]``; NULL for NULL or empty parts,
+    impossible days such as 29 February 1963, and years below 100."""
+    return _calendar_date(F.get(parts, 0), F.get(parts, 1), F.get(parts, 2), F.size(parts) == 3)
+
+
+def date_from_numbers(
+    day: Column, month: Column, year: Column, as_of_year: int | None = None, allow_day_31: bool = False
+) -> Column:
+    """Birth date of :func:`numbers_from_tokens`; NULL where a number is out of range or the day does not exist."""
+    return _calendar_date(day, month, year, _in_range(day, month, year, as_of_year, allow_day_31))
+
+
 def birth_date(raw: Column, as_of_year: int | None = None, allow_day_31: bool = False) -> Column:
     """Normalized birth date of a raw value; never fails."""
     parts = birth_date_parts(raw, as_of_year, allow_day_31)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastro.functions.cpf import valid_cpf
-from cadastro.functions.dates import birth_date
+from cadastro.functions.binding import with_bound_columns
+from cadastro.functions.cpf import cpf_digits, cpf_from_digits
+from cadastro.functions.dates import date_from_numbers, date_tokens, numbers_from_tokens
 from cadastro.operators.identity import PERSON_KEY, assign_cpfs, registry_cpf_lists
+from cadastro.operators.joins import broadcast_if_small
 from cadastro.operators.reports import registry_source_ids
 from cadastro.operators.staging import clean_records
 
@@ -79,6 +81,10 @@ def repair_registry(registry: DataFrame, sources: DataFrame) -> tuple[DataFrame,
     return repaired, rows.where(F.col("reason").isNotNull()).select(*registry.columns, "reason")
 
 
+# Two digits at the start, or eleven in all.
+_MAY_BE_DATE_OR_CPF = r"\A(?:\s*+\d\d|(?:[^0-9]*+[0-9]){11}+[^0-9]*+\z)"
+
+
 def detect_layouts(scanned: DataFrame, sources: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Per election year, the positions that hold the most valid CPFs and birth dates.
 
@@ -87,15 +93,20 @@ def detect_layouts(scanned: DataFrame, sources: DataFrame, as_of_year: int | Non
     """
     years = sources.select(F.col("info.data_item").alias("data_item"), F.col("info.year").alias("year"))
     places = F.posexplode(F.concat(F.array(F.lit("")), F.coalesce("fields", F.array().cast("array<string>"))))
-    counts = (
-        scanned.join(years.where(F.col("year").isNotNull()), "data_item")
-        .select("year", places.alias("place", "value"))
-        .groupBy("year", "place")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count(valid_cpf(F.col("value"))).alias("cpfs"),
-            F.count(birth_date(F.col("value"), as_of_year)).alias("dates"),
-        )
+    tried = scanned.join(broadcast_if_small(years.where(F.col("year").isNotNull())), "data_item").select(
+        "year", places.alias("place", "value")
+    )
+    # Only values that may be a date or a CPF are examined; place 0 counts every record.
+    possible = (F.length("value") >= 6) & F.col("value").rlike(_MAY_BE_DATE_OR_CPF)
+    tried = tried.where((F.col("place") == 0) | possible)
+    keep = ["year", "place"]
+    bound = with_bound_columns(tried, {"_digits": cpf_digits(F.col("value")), "_tokens": date_tokens(F.col("value"))}, keep)
+    numbers = dict(zip(["_day", "_month", "_year"], numbers_from_tokens(F.col("_tokens"))))
+    bound = with_bound_columns(bound, {"_cpf": cpf_from_digits(F.col("_digits"))} | numbers, keep)
+    counts = bound.groupBy("year", "place").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("_cpf").alias("cpfs"),
+        F.count(date_from_numbers(F.col("_day"), F.col("_month"), F.col("_year"), as_of_year)).alias("dates"),
     )
 
     def best(kind: str) -> Column:

@@ -37,6 +37,9 @@ EDGE_RECORDS = [
     b'\\"abc";x',
     b'"JO\xc3O";"\xc7A"\r',
     b'"";"";""',
+    b'";";"a;b";";"',
+    b'"a\\";"b";"c"',
+    b'"a";"b" ;"c"',
     b" ; ;",
 ]
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from cadastro.operators import recovery
 from cadastro.plans import full_load, jobs
 from cadastro.session import latest_output_dir, new_output_dir
 from tests import brute
@@ -81,6 +82,19 @@ def test_detected_layouts(spark, small):
     assert sorted(tuple(r) for r in jobs.detect_file_layouts(spark, small).collect()) == expected
 
 
+def test_layouts_find_every_shape_of_date_and_cpf(spark):
+    # Made-up fields: dates and CPFs in all accepted shapes, and values that only look alike.
+    records = [
+        ["x", " 010170", "529.982.247-25 "],
+        ["1", "1JAN70", "CPF 52998224725"],
+        ["", "01-JANEIRO-1970", "529982247250"],
+        ["310270", "\t02/03/1980 ", "5 2 9 9 8 2 2 4 7 2 5"],
+    ]
+    scanned = spark.createDataFrame([("f.txt", fields) for fields in records], "data_item string, fields array<string>")
+    sources = spark.sql("SELECT named_struct('data_item', 'f.txt', 'year', '1998') AS info")
+    assert [tuple(r) for r in recovery.detect_layouts(scanned, sources, 2017).collect()] == [("1998", 4, 3, 3, 2, 3)]
+
+
 def test_later_results_stand_beside_earlier_ones(spark, small):
     first = jobs.summary_refresh(spark, small)
     stored = latest_output_dir(spark, "summaries", small)
