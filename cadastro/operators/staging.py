@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cadastro.functions.binding import with_bound_columns
 from cadastro.operators.joins import broadcast_if_small
 from cadastro.functions.cpf import cpf_digits, cpf_from_digits, valid_cpf
-from cadastro.functions.dates import birth_date_parts, date_from_parts, date_tokens, parts_from_tokens
+from cadastro.functions.dates import birth_date_parts, date_from_numbers, date_from_parts, date_tokens, numbers_from_tokens
 from cadastro.functions.names import trim_spaces
 from cadastro.functions.records import (
     CANDIDATE_DIALECT,
@@ -84,8 +84,10 @@ def pick_fields(
     keep = [c for c in lines.columns if c != "raw"]
     text = with_bound_columns(lines, {"_text": F.decode(F.col("raw"), dialect.charset)}, keep)
     bodies = with_bound_columns(text, {"_bodies": field_bodies(strip_line_end(F.col("_text")), dialect)}, keep)
-    picked = {n: unescape_field(field_at(F.col("_bodies"), p), dialect) for n, p in layout}
-    return with_bound_columns(bodies, picked, keep)
+    # One expression for all fields, as one for each makes generated code too long to be compiled.
+    chosen = F.array(*[field_at(F.col("_bodies"), p) for _, p in layout])
+    values = with_bound_columns(bodies, {"_values": F.transform(chosen, lambda body: unescape_field(body, dialect))}, keep)
+    return values.select(*keep, *[F.get("_values", i).alias(n) for i, (n, _) in enumerate(layout)])
 
 
 def stage_records(
@@ -121,8 +123,9 @@ def clean_records(
     ``allow_day_31`` accepts births on a 31st, and ``reject_repeated`` refuses
     CPFs of eleven equal digits.
 
-    Each intermediate (CPF digits, date groups, date parts) is bound once and
-    read by the next step, so every regular expression runs once per record.
+    Each intermediate (CPF digits, date tokens, day, month and year) is bound
+    once and read by the next step, so every regular expression runs once per
+    record and the generated code stays short enough to be compiled.
     """
     keep = staged.columns
     step1 = with_bound_columns(
@@ -133,15 +136,13 @@ def clean_records(
             "_tokens": date_tokens(F.col("birth_raw")),
         },
     )
-    step2 = with_bound_columns(
-        step1,
-        {
-            "cpf": cpf_from_digits(F.col("_digits"), reject_repeated),
-            "_parts": parts_from_tokens(F.col("_tokens"), as_of_year, allow_day_31),
-        },
-        keep + ["clean_name"],
-    )
-    return with_bound_columns(step2, {"birthdate": date_from_parts(F.col("_parts"))}, keep + ["clean_name", "cpf"])
+    keep = keep + ["clean_name"]
+    step2 = with_bound_columns(step1, {"cpf": cpf_from_digits(F.col("_digits"), reject_repeated)}, keep + ["_tokens"])
+    keep = keep + ["cpf"]
+    numbers = dict(zip(["_day", "_month", "_year"], numbers_from_tokens(F.col("_tokens"))))
+    step3 = with_bound_columns(step2, numbers, keep)
+    born = date_from_numbers(F.col("_day"), F.col("_month"), F.col("_year"), as_of_year, allow_day_31)
+    return with_bound_columns(step3, {"birthdate": born}, keep)
 
 
 def valid_records(

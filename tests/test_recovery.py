@@ -1,12 +1,13 @@
 """Recovered records, the repaired registry and detected layouts against plain-Python readings."""
 
 import json
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from cadastro.operators import recovery
+from cadastro.operators import recovery, staging
 from cadastro.plans import full_load, jobs
 from cadastro.session import latest_output_dir, new_output_dir
 from tests import brute
@@ -95,6 +96,14 @@ def test_layouts_find_every_shape_of_date_and_cpf(spark):
     assert [tuple(r) for r in recovery.detect_layouts(scanned, sources, 2017).collect()] == [("1998", 4, 3, 3, 2, 3)]
 
 
+def test_cleaning_is_short_enough_to_be_compiled(spark):
+    """The JVM only interprets methods of 8,000 bytes or more."""
+    staged = spark.range(1).selectExpr("id AS line_id", "id AS source_id", "'a' AS name", "string(id) AS cpf_raw", "'010170' AS birth_raw")
+    code = spark._jvm.PythonSQLUtils.explainString(staging.clean_records(staged, 2017)._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_later_results_stand_beside_earlier_ones(spark, small):
     first = jobs.summary_refresh(spark, small)
     stored = latest_output_dir(spark, "summaries", small)
