@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastro.llm.rows import free_name, row_key, word_count
+from cadastro.operators.ids import with_consecutive_ids
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (3, 1, 2)
@@ -105,6 +106,17 @@ def schedule(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     )
 
 
+def with_places(scheduled: DataFrame) -> DataFrame:
+    """A :func:`schedule` with ``places``: the position, from 1, of each use of a document in the training order."""
+    row, place = free_name(scheduled, "row"), free_name(scheduled, "place")
+    rows = with_consecutive_ids(scheduled, None, row)
+    uses = rows.select(row, "row_key", F.explode("due").alias("moment"))
+    ordered = with_consecutive_ids(uses, ["moment", "row_key", row], place)
+    places = ordered.groupBy(row).agg(F.sort_array(F.collect_list(place)).alias("places"))
+    unused = F.array().cast("array<bigint>")
+    return rows.join(places, row, "left").withColumn("places", F.coalesce("places", unused)).drop(row)
+
+
 def in_training_order(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as the mix uses them: some left out, some repeated, in order of the moment they are due."""
     key, due = free_name(docs, "row_key"), free_name(docs, "due")

@@ -83,8 +83,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the training mix uses each document, and at which moments."""
-    return curriculum.schedule(read(spark, data_dir, "documents")).drop("row_key")
+    """How often the training mix uses each document, at which moments, and at which places of the training order."""
+    return curriculum.with_places(curriculum.schedule(read(spark, data_dir, "documents"))).drop("row_key")
 
 
 def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,6 +148,18 @@ def test_mix_meets_targets(spark):
     assert curriculum.schedule(docs.limit(0)).count() == 0
 
 
+def test_mix_lists_the_training_order(spark, tmp_path):
+    rows = [(i, "word " * (i % 7), None if i % 5 == 0 else f"s{i % 3}") for i in range(60)] + [(1, "word ", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = queries.mixed_sources(spark, str(tmp_path)).collect()
+    assert len(mixed) == len(rows)
+    assert all(len(r.places) == len(r.due) for r in mixed)
+    uses = sorted((place, moment) for r in mixed for place, moment in zip(r.places, r.due))
+    assert [place for place, _ in uses] == list(range(1, len(uses) + 1))
+    assert [moment for _, moment in uses] == sorted(moment for _, moment in uses)
+
+
 @pytest.mark.parametrize("tilt", [-0.5, 0.0, 0.5])
 def test_moments_invert_the_schedule(spark, tilt):
     words = [10.0 * i for i in range(11)]
