@@ -35,16 +35,25 @@ def date_tokens(raw: Column) -> Column:
     return F.split(F.regexp_replace(raw, _DATE_TOKENS, "$1 $2 $3"), " ")
 
 
+def _number(token: Column) -> Column:
+    # A cast of '' would raise and catch an error for every such row.
+    return F.nullif(token, F.lit("")).try_cast("int")
+
+
 def _month_number(token: Column) -> Column:
     """1 to 12 for a month's name, the number itself for digits, else NULL."""
-    position = F.array_position(F.lit(MONTH_ABBREVIATIONS), F.upper(F.left(token, F.lit(3)))).cast("int")
-    return F.coalesce(token.try_cast("int"), F.nullif(position, F.lit(0)))
+    name = F.upper(F.substring(token, 1, 3))
+    # Each name takes four characters of the list, and letters match only a whole name there.
+    position = F.instr(F.lit(" ".join(MONTH_ABBREVIATIONS)), name)
+    named = F.when((F.length(name) == 3) & (position > 0), F.shiftright(position + 3, 2))
+    # Digits sort before the colon, letters after it.
+    return F.when(token < ":", _number(token)).otherwise(named)
 
 
 def numbers_from_tokens(tokens: Column) -> tuple[Column, Column, Column]:
     """Day, month and year as numbers from :func:`date_tokens`; the day is NULL without the accepted shape."""
     century = F.when(F.length(F.get(tokens, 2)) == 2, 1900).otherwise(0)
-    return F.get(tokens, 0).try_cast("int"), _month_number(F.get(tokens, 1)), F.get(tokens, 2).try_cast("int") + century
+    return _number(F.get(tokens, 0)), _month_number(F.get(tokens, 1)), _number(F.get(tokens, 2)) + century
 
 
 def _in_range(day: Column, month: Column, year: Column, as_of_year: int | None, allow_day_31: bool) -> Column:

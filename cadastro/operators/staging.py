@@ -25,6 +25,9 @@ from cadastro.functions.records import (
     decode_latin1,
     field_at,
     field_bodies,
+    is_plain,
+    joined_values,
+    plain_values,
     split_fields,
     strip_line_end,
     unescape_field,
@@ -83,10 +86,17 @@ def pick_fields(
     """
     keep = [c for c in lines.columns if c != "raw"]
     text = with_bound_columns(lines, {"_text": F.decode(F.col("raw"), dialect.charset)}, keep)
-    bodies = with_bound_columns(text, {"_bodies": field_bodies(strip_line_end(F.col("_text")), dialect)}, keep)
+    line = with_bound_columns(text, {"_line": strip_line_end(F.col("_text"))}, keep)
+    joined = with_bound_columns(line, {"_joined": joined_values(F.col("_line"), dialect)}, [*keep, "_line"])
+    told = with_bound_columns(joined, {"_plain": is_plain(F.col("_joined"), dialect)}, [*keep, "_line", "_joined"])
+    # Nothing after the last picked field is cut off a plainly quoted record.
+    last = max([1, *[p for _, p in layout]])
+    cut = F.when(F.col("_plain"), plain_values(F.col("_joined"), last)).otherwise(field_bodies(F.col("_line"), dialect))
+    bodies = with_bound_columns(told, {"_bodies": cut}, [*keep, "_plain"])
     # One expression for all fields, as one for each makes generated code too long to be compiled.
     chosen = F.array(*[field_at(F.col("_bodies"), p) for _, p in layout])
-    values = with_bound_columns(bodies, {"_values": F.transform(chosen, lambda body: unescape_field(body, dialect))}, keep)
+    unescaped = F.transform(chosen, lambda body: unescape_field(body, dialect))
+    values = with_bound_columns(bodies, {"_values": F.when(F.col("_plain"), chosen).otherwise(unescaped)}, keep)
     return values.select(*keep, *[F.get("_values", i).alias(n) for i, (n, _) in enumerate(layout)])
 
 

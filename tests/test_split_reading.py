@@ -2,9 +2,12 @@
 
 import random
 import tempfile
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from cadastro.functions import records
 from cadastro.functions.records import Dialect
 from cadastro.sources import files
 from cadastro.sources.archive import split_records
@@ -62,3 +65,15 @@ def test_reading_needs_no_python_workers(spark, tmp_path):
     for plan in plans:
         text = plan._jdf.queryExecution().executedPlan().toString()
         assert not any(word in text for word in ("Python", "Pandas", "InArrow"))
+
+
+def _quoted_lines(spark):
+    # Made-up lines over the characters that matter, most of them badly quoted.
+    lines = ['"' + "".join(c) + end for n in range(6) for c in product('";a\\', repeat=n) for end in ('"', '";"b"', '"\r')]
+    return spark.createDataFrame([(line,) for line in lines], "line STRING")
+
+
+def test_plainly_quoted_records_have_the_fields_of_the_tokenizer(spark):
+    df = _quoted_lines(spark)
+    tokens = F.transform(records._field_tokens(F.col("line"), records.CANDIDATE_DIALECT), lambda body: records.unescape_field(body))
+    assert df.where(records.split_fields(F.col("line")) != tokens).collect() == []
