@@ -276,7 +276,8 @@ def cpf_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_assign_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign CPFs to the resolved persons and store the new snapshot."""
-    persons = CandidateLoad(spark, data_dir).persons()
+    # Stored first, as the assignment reads the persons twice.
+    persons = CandidateLoad(spark, data_dir).persons().checkpoint(eager=True)
     assigned = identity.assign_cpfs(persons, identity.PERSON_KEY)
     stored = files.write_parquet(assigned, new_output_dir(spark, "person_cpf", data_dir))
     return stored.select("name", "birthdate", "vatid_cpf", "cpf_status")
@@ -418,7 +419,9 @@ def registry_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_name_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly name and CPF dataset, written as one CSV folder per year."""
     load = CandidateLoad(spark, data_dir)
-    published = identity.yearly_name_cpf(load.persons(), load.file_sources()).checkpoint(eager=True)
+    # Stored first, as the CPF assignment reads the persons twice.
+    persons = load.persons().checkpoint(eager=True)
+    published = identity.yearly_name_cpf(persons, load.file_sources()).checkpoint(eager=True)
     out = new_output_dir(spark, "name_cpf", data_dir)
     files.write_csv_per_key(published, out, "year", ["name", "vatID-CPF"], split_keys=True)
     return published

@@ -247,3 +247,12 @@ def test_published_name_cpf_and_source_counts(spark, case):
         backed = sum(1 for p in brute.persons.values() if sid in p["source_ids"])
         won = sum(1 for p in brute.persons.values() if p["source_id"] == sid)
         assert counts[sid] == (backed, won)
+
+
+def test_publishing_resolves_the_persons_once(spark, case, monkeypatch):
+    folder, brute = case
+    resolved, persons = spark.sparkContext.accumulator(0), jobs.CandidateLoad.persons
+    counted = F.udf(lambda name: resolved.add(1) or name, "string").asNondeterministic()
+    monkeypatch.setattr(jobs.CandidateLoad, "persons", lambda load: persons(load).withColumn("name", counted("name")))
+    jobs.publish_name_cpf(spark, folder).collect()
+    assert resolved.value == len(brute.persons)
