@@ -77,3 +77,9 @@ def test_plainly_quoted_records_have_the_fields_of_the_tokenizer(spark):
     df = _quoted_lines(spark)
     tokens = F.transform(records._field_tokens(F.col("line"), records.CANDIDATE_DIALECT), lambda body: records.unescape_field(body))
     assert df.where(records.split_fields(F.col("line")) != tokens).collect() == []
+
+
+def test_shortcut_for_plainly_quoted_lines(spark):
+    df = _quoted_lines(spark)
+    one_by_one = F.array(*[records.line_end_state(F.col("line"), s) for s in (records.AT_RECORD, records.IN_QUOTES, records.IN_TEXT)])
+    assert df.where(records.line_end_states(F.col("line")) != one_by_one).collect() == []
