@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -84,18 +85,6 @@ def write_header_only(spark: SparkSession, folder: str, header: str) -> None:
         stream.close()
 
 
-def write_text_per_key(df: DataFrame, path: str, key: str, text_col: str, order_within: list[str]) -> None:
-    """UTF-8 text, one line per row, in one file per key value."""
-    (
-        df.repartition(key)
-        .sortWithinPartitions(key, *order_within)
-        .select(key, text_col)
-        .write.mode("errorifexists")
-        .partitionBy(key)
-        .text(path)
-    )
-
-
 def csv_record(*values: Column) -> Column:
     """One CSV record: a text is quoted only when it is empty or holds a comma, a quote or a line break; NULL is nothing."""
 
@@ -114,6 +103,49 @@ def _join_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["target"]]
 
 
+def _storage(spark: SparkSession, folder: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _write_sorted_parts(rows: DataFrame, parts: str, key: str, text_col: str, order_within: list[str]) -> dict[str, list[str]]:
+    """Text files below ``parts``, each with a range of the whole order, so a
+    large key is sorted and written by many tasks.  Returns the files of every
+    key's folder in order."""
+    order = [key, *order_within]
+    dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(key, text_col)
+    dealt.write.mode("errorifexists").partitionBy(key).text(parts)
+    fs, path = _storage(rows.sparkSession, parts)
+    written: dict[str, list[str]] = {}
+    for part in fs.globStatus(path(f"{parts}/{key}=*/part-*")):
+        written.setdefault(part.getPath().getParent().getName(), []).append(part.getPath().toString())
+    # Parts are numbered in the order of their ranges.
+    return {folder: sorted(found, key=_part_number) for folder, found in written.items()}
+
+
+def _join_all(spark: SparkSession, rows: list[tuple[list[str], str]]) -> None:
+    """Copy files one after another into each target, one task per target."""
+    if rows:
+        named = spark.createDataFrame(rows, "parts ARRAY<STRING>, target STRING").repartition(len(rows))
+        named.mapInPandas(_join_parts, "target STRING").collect()
+
+
+def write_text_per_key(df: DataFrame, path: str, key: str, text_col: str, order_within: list[str]) -> None:
+    """UTF-8 text, one line per row, in one file per key value.
+
+    Many tasks sort and write a large key's rows; the sorted parts are then
+    copied into its file and removed."""
+    spark, parts = df.sparkSession, f"{path}-parts-{uuid.uuid4().hex}"
+    fs, to_path = _storage(spark, path)
+    if fs.exists(to_path(path)):
+        raise FileExistsError(path)
+    written = _write_sorted_parts(df, parts, key, text_col, order_within)
+    for folder in ["", *written]:
+        fs.mkdirs(to_path(f"{path}/{folder}".rstrip("/")))
+    _join_all(spark, [(found, f"{path}/{folder}/part-00000.txt") for folder, found in written.items()])
+    fs.delete(to_path(parts), True)
+
+
 def write_named_texts(records: DataFrame, folder: str) -> None:
     """UTF-8 files directly in ``folder``: ``records`` has ``file_name`` (plain
     characters), ``record_no`` and ``record``.
@@ -122,22 +154,11 @@ def write_named_texts(records: DataFrame, folder: str) -> None:
     and written by many tasks, below ``<folder>-parts``.  Tasks then copy the
     sorted parts one after another into the named files.
     """
-    spark, parts = records.sparkSession, f"{folder}-parts"
-    order = ["file_name", "record_no"]
-    dealt = records.repartitionByRange(*order).sortWithinPartitions(*order).select("file_name", "record")
-    dealt.write.mode("errorifexists").partitionBy("file_name").text(parts)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(parts).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    spark = records.sparkSession
+    written = _write_sorted_parts(records, f"{folder}-parts", "file_name", "record", ["record_no"])
+    fs, path = _storage(spark, folder)
     fs.mkdirs(path(folder))
-    written: dict[str, list[str]] = {}
-    for part in fs.globStatus(path(f"{parts}/file_name=*/part-*")):
-        name = part.getPath().getParent().getName().split("=", 1)[1]
-        written.setdefault(f"{folder}/{name}", []).append(part.getPath().toString())
-    # Parts are numbered in the order of their ranges.
-    rows = [(sorted(found, key=_part_number), target) for target, found in written.items()]
-    if rows:
-        named = spark.createDataFrame(rows, "parts ARRAY<STRING>, target STRING").repartition(len(rows))
-        named.mapInPandas(_join_parts, "target STRING").collect()
+    _join_all(spark, [(found, f"{folder}/{name.split('=', 1)[1]}") for name, found in written.items()])
 
 
 def _part_number(path: str) -> tuple[int, str]:
