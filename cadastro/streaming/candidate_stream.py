@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadastro.operators import staging
 from cadastro.plans.load import AS_OF_YEAR
-from cadastro.session import path_exists
+from cadastro.session import path_exists, versions
 
 LINES_COLUMNS = "line_id BIGINT, data_item STRING, raw BINARY"
 
@@ -122,6 +122,19 @@ def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
     return max(done) if done else None
 
 
+def _newest_change(spark: SparkSession, out_dir: str, covered: int | None) -> int | None:
+    """Highest id of a batch that changed persons after batch ``covered``, if any.
+
+    The folders name their batches, so no more than a row of the newest is needed."""
+    changes = _changes(spark, out_dir)
+    for batch_id in reversed(versions(spark, f"{out_dir}/changes", "batch_id=")):
+        if covered is not None and batch_id <= covered:
+            return None
+        if changes.where(F.col("batch_id") == batch_id).select("batch_id").head(1):
+            return batch_id
+    return None
+
+
 def _versions(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
     changes = _changes(spark, out_dir)
     if upto is not None:
@@ -159,8 +172,8 @@ def compact_person_changes(spark: SparkSession, out_dir: str) -> int | None:
     if not path_exists(spark, f"{out_dir}/changes"):
         return None
     covered = _latest_snapshot(spark, out_dir)
-    last = _changes(spark, out_dir).agg(F.max("batch_id")).first()[0]
-    if last is None or (covered is not None and last <= covered):
+    last = _newest_change(spark, out_dir, covered)
+    if last is None:
         return covered
     current_persons(spark, out_dir, upto=last).write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={last}")
     return last

@@ -73,6 +73,37 @@ def test_compaction_keeps_the_person_table(spark, medium, arrival):
     assert spark_rows(cs.current_persons(spark, out + "/p")) == spark_rows(jobs.resolve_persons(spark, medium))
 
 
+def _store_change(spark, out, batch_id, names):
+    # Made-up persons.
+    rows = spark.createDataFrame([(n,) for n in names], "name STRING").selectExpr(
+        "name", "DATE'1960-05-04' AS birthdate", "1L AS source_id", "array(1L) AS source_ids", "array('x') AS vatid_cpfs"
+    )
+    rows.write.parquet(f"{out}/changes/batch_id={batch_id}")
+
+
+def test_compaction_leaves_covered_changes_unread(spark, tmp_path):
+    out = str(tmp_path)
+    _store_change(spark, out, 0, ["ANA"])
+    assert cs.compact_person_changes(spark, out) == 0
+    # Not a Parquet file, made for this test: reading the covered changes would fail.
+    (tmp_path / "changes" / "batch_id=0" / "part-9.parquet").write_text("unreadable")
+    assert cs.compact_person_changes(spark, out) == 0
+    _store_change(spark, out, 1, ["RUI"])
+    assert cs.compact_person_changes(spark, out) == 1
+    assert sorted(r.name for r in cs.last_snapshot(spark, out).collect()) == ["ANA", "RUI"]
+
+
+def test_batches_without_persons_need_no_snapshot(spark, tmp_path):
+    out = str(tmp_path)
+    _store_change(spark, out, 0, [])
+    assert cs.compact_person_changes(spark, out) is None
+    _store_change(spark, out, 9, ["ANA"])
+    for batch_id in (10, 11):
+        _store_change(spark, out, batch_id, [])
+        assert cs.compact_person_changes(spark, out) == 9
+    assert [r.name for r in cs.last_snapshot(spark, out).collect()] == ["ANA"]
+
+
 def test_quality_stream_survives_restarts(spark, medium, arrival):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _run(spark, cs.start_quality_stream, arrival, out + "/quality", 3, PIECES, out + "/in")
