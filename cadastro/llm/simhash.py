op5_simhash_dedup: skip more of the pairs that cannot be near-duplicates

Symptom: comparing fingerprints took about a third of the task time, and its share grows with the number of different texts.
Evidence: over 0.51 GB the comparing stage took 38 seconds of task time. Whole blocks of 512 were skipped by their ranges of bit counts, which left 91% of the pairs of two tiles of 24,000 random fingerprints.
Fix: each stretch of a tile is compared with only those fingerprints whose bit counts in the four quarters are close enough. The tiles, the exact comparison and the links between near-duplicates are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 395 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 92 -> 92 MB; at 6 GB of input CPU 6786 -> 3486 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 209 -> 99 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 286 -> 257 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -25,8 +25,10 @@ RADIUS = 4
 SEED = 42
 #: Most fingerprints expected in a tile; population counts with more are dealt over several tiles.
 TILE_ROWS = 1 << 18
-#: Fingerprints on each side of one numpy comparison.
+#: Most fingerprints on each side of one numpy comparison.
 BLOCK = 512
+#: Fingerprints that are looked up together, where fewer have equal counts.
+STRETCH = 32
 _QUARTERS = [np.uint64(0xFFFF << shift) for shift in (0, 16, 32, 48)]
 
 
@@ -67,25 +69,33 @@ def add_fingerprints(docs: DataFrame, id_column: str, text_column: str, size: in
     return rows.mapInArrow(prints, f"id {docs.schema[id_column].dataType.simpleString()}, key string, print long")
 
 
-def _near_blocks(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
-    """Pairs of blocks of ``a`` and ``b`` that can hold fingerprints within the radius.
+def _quarter_counts(x: np.ndarray) -> np.ndarray:
+    return np.stack([np.bitwise_count(x & q) for q in _QUARTERS]).astype(np.int16)
+
+
+def _near_places(a: np.ndarray, b: np.ndarray, radius: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start and end of each stretch of ``a``, with the places in ``b`` that can hold fingerprints within the radius.
 
     The population counts of the four quarters differ by no more than the
-    fingerprints do, so blocks whose ranges of counts lie further apart in sum
-    are skipped.
+    fingerprints do.  Both sides are in the order of these counts, and runs of
+    equal counts that lie further apart in sum are skipped.
     """
 
-    def ranges(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.stack([np.bitwise_count(x & q) for q in _QUARTERS]).astype(np.int16)
-        starts = np.arange(0, len(x), BLOCK)
-        return np.minimum.reduceat(counts, starts, axis=1), np.maximum.reduceat(counts, starts, axis=1)
+    def runs(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = _quarter_counts(x)
+        starts = np.flatnonzero(np.diff(counts, prepend=-1).any(axis=0))
+        return starts, counts[:, starts]
 
-    (low_a, high_a), (low_b, high_b) = ranges(a), ranges(b)
-    near = []
-    for i in range(low_a.shape[1]):
-        gap = np.maximum(low_b - high_a[:, i : i + 1], low_a[:, i : i + 1] - high_b).clip(0).sum(axis=0)
-        near += [(i, j) for j in np.flatnonzero(gap <= radius)]
-    return np.array(near, np.int64).reshape(-1, 2)
+    (starts, counts), (starts_b, counts_b) = runs(a), runs(b)
+    lengths = np.diff(starts_b, append=len(b))
+    # Short runs are looked up together.
+    first = np.unique(starts // STRETCH, return_index=True)[1]
+    low, high = np.minimum.reduceat(counts, first, axis=1), np.maximum.reduceat(counts, first, axis=1)
+    for i, (start, end) in enumerate(zip(starts[first], np.append(starts[first[1:]], len(a)))):
+        gap = np.maximum(counts_b - high[:, i : i + 1], low[:, i : i + 1] - counts_b).clip(0).sum(axis=0)
+        places = np.flatnonzero(np.repeat(gap <= radius, lengths))
+        for at in range(start, end, BLOCK):
+            yield at, min(at + BLOCK, end), places
 
 
 def _join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -103,12 +113,13 @@ def _join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def near_links(a: np.ndarray, b: np.ndarray | None, radius: int = RADIUS) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all fingerprints of two tiles (or of one) within the radius.
 
-    Every pair is compared.  Links that close a circle are left out, so there
-    are fewer links than fingerprints even where all are alike.
+    Every pair that can be within the radius is compared.  Links that close a
+    circle are left out, so there are fewer links than fingerprints even where
+    all are alike.
     """
 
     def in_order(x: np.ndarray) -> np.ndarray:
-        return x[np.lexsort([np.bitwise_count(x & q) for q in _QUARTERS])]
+        return x[np.lexsort(_quarter_counts(x))]
 
     a = in_order(a)
     alone = b is None
@@ -117,21 +128,21 @@ def near_links(a: np.ndarray, b: np.ndarray | None, radius: int = RADIUS) -> tup
     shift = 0 if alone else len(a)
     root = np.arange(len(both))
     left, right, held = [], [], 0
-    for i, j in _near_blocks(a, b, radius):
-        if alone and j < i:
-            continue
-        x, y = a[i * BLOCK : (i + 1) * BLOCK], b[j * BLOCK : (j + 1) * BLOCK]
-        close = np.bitwise_count(x[:, None] ^ y[None, :]) <= radius
-        if alone and i == j:
-            np.fill_diagonal(close, False)
-        if close.any():
-            m, n = np.nonzero(close)
-            left.append(m + i * BLOCK)
-            right.append(n + j * BLOCK + shift)
-            held += len(m)
-            if held > 1 << 20:
-                root = _join_groups(root, np.concatenate(left), np.concatenate(right))
-                left, right, held = [], [], 0
+    for start, end, places in _near_places(a, b, radius):
+        if alone:
+            # Earlier places have met this stretch.  A fingerprint also meets itself here, which links nothing.
+            places = places[np.searchsorted(places, start) :]
+        for i in range(0, len(places), BLOCK):
+            others = places[i : i + BLOCK]
+            close = np.bitwise_count(a[start:end, None] ^ b[others]) <= radius
+            if close.any():
+                m, n = np.nonzero(close)
+                left.append(m + start)
+                right.append(others[n] + shift)
+                held += len(m)
+                if held > 1 << 20:
+                    root = _join_groups(root, np.concatenate(left), np.concatenate(right))
+                    left, right, held = [], [], 0
     if held:
         root = _join_groups(root, np.concatenate(left), np.concatenate(right))
     linked = np.flatnonzero(root != np.arange(len(root)))

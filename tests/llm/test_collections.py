@@ -63,6 +63,35 @@ def test_links_connect_all_near_fingerprints(spark):
         assert got == slow_components(near, range(len(prints)))
 
 
+@pytest.mark.parametrize("alike", [0, 1200])
+def test_tiles_are_linked_like_all_their_pairs(alike):
+    chance = np.random.default_rng(5)
+    prints = chance.integers(0, 1 << 64, 1500, dtype=np.uint64)
+    near = prints[:400] ^ (np.uint64(1) << chance.integers(0, 64, 400, dtype=np.uint64))
+    # One bit in each quarter: all have equal counts, and more than one comparison takes.
+    bit = np.uint64(1) << np.arange(16, dtype=np.uint64)
+    same = (bit[:, None, None] | bit[:, None] << np.uint64(16) | bit << np.uint64(32) | np.uint64(1 << 48)).ravel()[:alike]
+    prints = chance.permutation(np.unique(np.concatenate([prints, near, same])))
+    half = len(prints) // 2
+    for a, b in ((prints, None), (prints[:half], prints[half:]), (prints[:1], prints[1:])):
+        close = np.bitwise_count(prints[:, None] ^ prints) <= 4
+        if b is not None:
+            close[: len(a), : len(a)] = close[len(a) :, len(a) :] = False
+        pairs = [(int(prints[i]), int(prints[j])) for i, j in np.argwhere(close) if i < j]
+        links = [(int(x), int(y)) for x, y in zip(*simhash.near_links(a, b))]
+        nodes = prints.tolist()
+        assert slow_components(links, nodes) == slow_components(pairs, nodes)
+        assert len(links) < len(prints)
+
+
+def test_fingerprints_far_apart_by_their_counts_are_not_compared():
+    prints = np.random.default_rng(6).integers(0, 1 << 64, 60_000, dtype=np.uint64)
+    tile = prints[np.bitwise_count(prints) == 32]
+    tile = tile[np.lexsort(simhash._quarter_counts(tile))]
+    compared = sum((end - start) * len(places) for start, end, places in simhash._near_places(tile, tile, 4))
+    assert compared < 0.5 * len(tile) ** 2
+
+
 def test_long_chains_settle_in_few_rounds(spark, monkeypatch):
     from pyspark.sql import DataFrame
 
