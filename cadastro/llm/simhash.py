op5_simhash_dedup: join and hash shingles without computing their places

Symptom: fingerprinting takes most of the task time of the near-duplicate search, nearly all of it in Python.
Evidence: over 0.51 GB this stage took 95 and 93 seconds of task time in two runs. For each text it built arrays of the places where shingles start and end, turned them into lists and cut every shingle in a Python loop.
Fix: shingles are joined from neighbouring words and hashed by built-in iterators. The hashes and fingerprints are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 395 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 92 -> 92 MB; at 6 GB of input CPU 6786 -> 3486 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 209 -> 99 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 286 -> 257 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -9,6 +9,7 @@ such pair of tiles is compared exactly with exclusive-or and bit counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +38,9 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     size = min(size, len(words))
-    starts = np.concatenate([[0], ends[: len(words) - size] + 1]).tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter(
-        (digest(joined[a:b], SEED) for a, b in zip(starts, ends[size - 1 :].tolist())), "<u8", len(starts)
-    )
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(size))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(words) - size + 1)
     ones = np.zeros(64, np.int64)
     for i in range(0, len(hashes), 1 << 16):
         bits = np.unpackbits(hashes[i : i + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")

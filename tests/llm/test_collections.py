@@ -48,6 +48,18 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+@pytest.mark.parametrize("size", [1, 2, 4, 7])
+def test_fingerprint_of_odd_bytes(size):
+    # Made-up texts: too short for a shingle, odd spaces, and bytes that are no UTF-8.
+    for text in (b"A", b"a b", b" One\ttwo\x0bTHREE\x0c\r\nfour ", b"\xff\x00 \x1c \xc3\x89 x y z", b"same " * 70_000):
+        words = text.lower().split()
+        shingles = [b" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))]
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, size) == expected
+    assert simhash.fingerprint(b" \n", size) == 0
+
+
 def test_links_connect_all_near_fingerprints(spark):
     chance = np.random.default_rng(3)
     prints = chance.integers(0, 1 << 63, 300, dtype=np.uint64)
